@@ -111,17 +111,10 @@ def build_songplays(plays: DataFrame, songs: DataFrame, artists: DataFrame, star
     return assign_dense_ids(matched, order, start_id).select(*SONGPLAYS.columns)
 
 
-def load_keyed_star(store: TableStore, records: DataFrame, events: DataFrame) -> DataFrame:
-    """Load the catalogue, then the logs, into the five keyed tables of ``store``.
-
-    songs, artists, time and songplays only gain rows whose key is new;
-    users get new rows and a replaced level.  Null keys are never written.
-    Running the load again with the same input leaves every table as it was.
-    Returns the songplays table.
-    """
+def load_catalogue(store: TableStore, records: DataFrame) -> None:
+    """Add songs and artists whose key is new, each from its first record."""
     for spec in (SONGS, ARTISTS, USERS, TIME, SONGPLAYS):
         store.create_empty(spec)
-
     songs_added, _ = insert_if_absent(
         store.read(SONGS), song_rows(records), ["song_id"], ["file_path"], ["title", "artist_id", "year", "duration"]
     )
@@ -131,15 +124,33 @@ def load_keyed_star(store: TableStore, records: DataFrame, events: DataFrame) ->
     )
     store.append(ARTISTS, artists_added)
 
+
+def load_log_batch(store: TableStore, events: DataFrame) -> None:
+    """Merge one batch of log events into users, time and songplays.
+
+    Users are inserted or get their level replaced by their last play in the
+    batch; time rows and plays are added only for new keys (plays compare
+    session_id null-safe), and new plays get ids after the stored largest.
+    Every step is idempotent, so a batch that is redone adds nothing twice.
+    """
     plays = keyed_plays(events)
     users = upsert_columns(store.read(USERS), plays, ["user_id"], LOG_ORDER,
                            ["first_name", "last_name", "gender"], ["level"])
     store.replace(USERS, users)
     store.append(TIME, new_keys(build_time(plays), store.read(TIME), ["start_time"]))
-
     loaded = store.read(SONGPLAYS)
     fact = build_songplays(plays, store.read(SONGS), store.read(ARTISTS), next_id_after(loaded), loaded)
     store.append(SONGPLAYS, fact)
+
+
+def load_keyed_star(store: TableStore, records: DataFrame, events: DataFrame) -> DataFrame:
+    """Load the catalogue, then the logs, into the five keyed tables of ``store``.
+
+    Null keys are never written, and running the load again with the same
+    input leaves every table as it was.  Returns the songplays table.
+    """
+    load_catalogue(store, records)
+    load_log_batch(store, events)
     return store.read(SONGPLAYS)
 
 
