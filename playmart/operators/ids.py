@@ -7,7 +7,8 @@ the partition from ``monotonically_increasing_id`` and a per-partition offset
 from the running sum of partition sizes.  The offset table has one row per
 partition, a bound fixed by the partition count, so it is broadcast.
 Because the order is total, the same input always gets the same ids, however
-the input was split, and a re-executed task reproduces them.
+the input was split.  The numbered rows are checkpointed once (reliable
+storage, lineage cut), so a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -35,6 +38,11 @@ def assign_dense_ids(
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+    # Range bounds come from sampling an input whose row order can vary between
+    # evaluations, so the numbered rows are written once to the checkpoint folder
+    # and both the partition sizes and the ids are read from that single copy.
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))
     offsets = sizes.select(
         "_part",

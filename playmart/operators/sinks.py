@@ -35,7 +35,7 @@ def write_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a dataset back with its declared schema, so partition values such as
     ``'007'`` keep their text and type instead of being inferred as numbers."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 CSV_WRITE_OPTIONS = {

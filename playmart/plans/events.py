@@ -15,6 +15,7 @@ from playmart.functions.time import (
 )
 from playmart.operators.sinks import read_parquet, write_partitioned
 from playmart.operators.store import TableStore
+from playmart.plans import reference_sql as _r
 from playmart.plans.warehouse import QUARANTINE, STAGING_EVENTS
 from playmart.schemas import CSV_FIELDS
 from playmart.session import ensure_utc, work_path
@@ -122,3 +123,34 @@ def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "plays-by-month")
     write_partitioned(plays, path, ["year", "month"])
     return read_parquet(spark, path, PLAY_TIMES)
+
+
+# ---- reference SQL (DuckDB, input tables as views) --------------------------------
+
+FILTER_PLAYS_SQL = "SELECT * FROM log_events WHERE page = 'NextSong'"
+EPOCH_MS_TIMESTAMPS_SQL = f"""
+SELECT file_name, line_no, ts, {_r.ts_ms('ts')} AS ts_ms, {_r.ts_s('ts')} AS ts_s FROM log_events"""
+CALENDAR_PARTS_SQL = f"""
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(isodow(start_time) - 1 AS INTEGER) AS weekday_mon0,
+       CAST(dayofweek(start_time) AS INTEGER) AS weekday_sun0, CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday_sun1
+FROM (SELECT DISTINCT {_r.ts_ms('ts')} AS start_time FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL)"""
+TRUNCATE_COLUMNS_SQL = f"""
+SELECT file_path, song_id, {_r.truncate_256('title')} AS title, {_r.truncate_256('artist_name')} AS artist_name,
+       {_r.truncate_256('artist_location')} AS artist_location
+FROM song_records"""
+_WHOLE_TS = (
+    f"coalesce({_r.integer_text('ts')}, CASE WHEN floor({_r.decimal_text('ts')}) = {_r.decimal_text('ts')} "
+    f"AND abs({_r.decimal_text('ts')}) < 9.2e18 THEN CAST({_r.decimal_text('ts')} AS BIGINT) END)"
+)
+CAST_CSV_COLUMNS_SQL = f"""
+SELECT file_name, line_no, artist, auth, firstName, gender, {_r.integer_text('itemInSession', 'INTEGER')} AS itemInSession,
+       lastName, {_r.decimal_text('length', 'FLOAT')} AS length, level, location, method, page,
+       {_r.decimal_text('registration')} AS registration, {_r.integer_text('sessionId')} AS sessionId, song,
+       {_r.integer_text('status', 'INTEGER')} AS status, {_WHOLE_TS} AS ts, {_r.integer_text('userId')} AS userId
+FROM csv_events"""
+SINK_PARQUET_PARTITIONED_SQL = f"""
+SELECT {_r.ts_ms('ts')} AS start_time, userId AS user_id, level,
+       CAST(year({_r.ts_ms('ts')}) AS INTEGER) AS year, CAST(month({_r.ts_ms('ts')}) AS INTEGER) AS month
+FROM log_events WHERE page = 'NextSong'"""

@@ -18,6 +18,7 @@ from playmart.functions.predicates import names_artist
 from playmart.operators import keyed
 from playmart.operators.matching import last_by_order
 from playmart.operators.merge import upsert_last_wins
+from playmart.plans import reference_sql as _r
 from playmart.operators.sinks import read_csv_text, write_csv_quoted
 from playmart.session import work_path
 from playmart.tables import read_table
@@ -245,3 +246,69 @@ def serving_tables_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---- reference SQL (DuckDB, input tables as views) --------------------------------
+
+_EXTRACT = """
+extract AS (
+  SELECT file_name, line_no, artist, firstName, gender, itemInSession, lastName, length, level, location,
+         sessionId, song, userId
+  FROM csv_events WHERE artist IS NOT NULL AND artist <> ''
+)"""
+SERVING_EXTRACT_SQL = "WITH" + _EXTRACT + " SELECT * FROM extract"
+FILTER_HAS_ARTIST_SQL = "SELECT * FROM csv_events WHERE artist IS NOT NULL AND artist <> ''"
+SINK_CSV_QUOTED_SQL = "WITH" + _EXTRACT + " SELECT " + ", ".join(EXTRACT_COLS) + " FROM extract"
+
+_SONG_IN_SESSION = "WITH" + _EXTRACT + f""",
+typed AS (
+  SELECT file_name, line_no, {_r.integer_text('sessionId')} AS sessionId,
+         {_r.integer_text('itemInSession', 'INTEGER')} AS itemInSession, artist, song,
+         {_r.decimal_text('length', 'FLOAT')} AS length
+  FROM extract
+),
+song_in_session AS (
+  SELECT sessionId, itemInSession, artist, song, length FROM (
+    SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM typed WHERE sessionId IS NOT NULL AND itemInSession IS NOT NULL) WHERE rn = 1
+)"""
+_PLAYLIST = "WITH" + _EXTRACT + f""",
+typed AS (
+  SELECT file_name, line_no, {_r.integer_text('sessionId')} AS sessionId, {_r.integer_text('userId')} AS userId,
+         {_r.integer_text('itemInSession', 'INTEGER')} AS itemInSession, firstName, lastName, artist, song
+  FROM extract
+),
+playlist AS (
+  SELECT sessionId, userId, itemInSession, firstName, lastName, artist, song FROM (
+    SELECT *, row_number() OVER (PARTITION BY sessionId, userId, itemInSession
+                                 ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM typed WHERE sessionId IS NOT NULL AND userId IS NOT NULL AND itemInSession IS NOT NULL) WHERE rn = 1
+)"""
+_HISTORY = "WITH" + _EXTRACT + f""",
+typed AS (SELECT file_name, line_no, song, {_r.integer_text('userId')} AS userId, firstName, lastName FROM extract),
+history AS (
+  SELECT song, userId, firstName, lastName FROM (
+    SELECT *, row_number() OVER (PARTITION BY song, userId ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM typed WHERE userId IS NOT NULL AND song IS NOT NULL) WHERE rn = 1
+)"""
+SERVING_SONG_IN_SESSION_SQL = _SONG_IN_SESSION + " SELECT * FROM song_in_session"
+SERVING_PLAYLIST_SESSION_SQL = _PLAYLIST + " SELECT * FROM playlist"
+SERVING_SONG_HISTORY_SQL = _HISTORY + " SELECT * FROM history"
+LOOKUP_SONG_AT_POSITION_SQL = _SONG_IN_SESSION + """,
+s AS (SELECT sessionId FROM song_in_session GROUP BY sessionId ORDER BY count(*) DESC, sessionId LIMIT 1),
+i AS (SELECT min(itemInSession) AS item FROM song_in_session WHERE sessionId = (SELECT sessionId FROM s))
+SELECT artist, song, length FROM song_in_session
+WHERE sessionId = (SELECT sessionId FROM s) AND itemInSession = (SELECT item FROM i)"""
+LOOKUP_SESSION_PLAYLIST_SQL = _PLAYLIST + """,
+k AS (SELECT sessionId, userId FROM playlist GROUP BY sessionId, userId
+      ORDER BY count(*) DESC, sessionId, userId LIMIT 1)
+SELECT p.itemInSession, p.artist, p.song, p.firstName, p.lastName
+FROM playlist p JOIN k ON p.sessionId = k.sessionId AND p.userId = k.userId ORDER BY p.itemInSession"""
+LOOKUP_SONG_LISTENERS_SQL = _HISTORY + """,
+t AS (SELECT song FROM history GROUP BY song ORDER BY count(*) DESC, song LIMIT 1)
+SELECT h.userId, h.firstName, h.lastName FROM history h JOIN t ON h.song = t.song ORDER BY h.userId"""
+SERVING_TABLES_BUILD_SQL = """
+SELECT 'extract' AS table_name, (SELECT count(*) FROM (""" + SERVING_EXTRACT_SQL + """)) AS row_count
+UNION ALL SELECT 'song_in_session', (SELECT count(*) FROM (""" + SERVING_SONG_IN_SESSION_SQL + """))
+UNION ALL SELECT 'song_playlist_session', (SELECT count(*) FROM (""" + SERVING_PLAYLIST_SESSION_SQL + """))
+UNION ALL SELECT 'user_song_history', (SELECT count(*) FROM (""" + SERVING_SONG_HISTORY_SQL + """))"""

@@ -17,6 +17,7 @@ from playmart.operators.ids import assign_dense_ids, next_id_after
 from playmart.operators.matching import attach_first_match, first_by_order, song_artist_lookup
 from playmart.operators.merge import insert_if_absent, new_keys, upsert_columns
 from playmart.operators.store import TableStore
+from playmart.plans import reference_sql as _r
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.session import ensure_utc, work_path
 from playmart.tables import read_table
@@ -215,3 +216,25 @@ def load_keyed_star_into(spark: SparkSession, tables_dir: str, root: str) -> Tab
     store = TableStore(spark, root)
     load_keyed_star(store, records, events)
     return store
+
+
+# ---- reference SQL (DuckDB, input tables as views) --------------------------------
+
+UPSERT_SONGS_SQL = "WITH" + _r.KEYED_SONGS + " SELECT * FROM keyed_songs"
+UPSERT_ARTISTS_SQL = "WITH" + _r.KEYED_ARTISTS + " SELECT * FROM keyed_artists"
+UPSERT_USERS_SQL = "WITH" + _r.KEYED_PLAYS + "," + _r.KEYED_USERS + " SELECT * FROM keyed_users"
+UPSERT_TIME_SQL = f"""
+SELECT start_time, {_r.parts('start_time', 'isodow(start_time) - 1')}
+FROM (SELECT DISTINCT {_r.ts_ms('ts')} AS start_time FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL)
+"""
+UPSERT_SONGPLAYS_SQL = _r.KEYED_STAR + " SELECT * FROM keyed_fact"
+SONG_ARTIST_LOOKUP_SQL = (
+    "WITH" + _r.KEYED_SONGS + "," + _r.KEYED_ARTISTS + "," + _r.best_match("keyed_songs", "keyed_artists")
+    + " SELECT song_id, artist_id, title, artist_name, duration FROM song_lookup"
+)
+PLAY_SONG_FIRST_MATCH_SQL = (
+    "WITH" + _r.KEYED_SONGS + "," + _r.KEYED_ARTISTS + "," + _r.best_match("keyed_songs", "keyed_artists")
+    + """ SELECT e.file_name, e.line_no, m.song_id, m.artist_id
+    FROM (SELECT * FROM log_events WHERE page = 'NextSong') e
+    LEFT JOIN best_match m ON e.song = m.title AND e.artist = m.artist_name AND e.length = m.duration"""
+)
