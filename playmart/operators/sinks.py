@@ -16,16 +16,18 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, cols: list[str], distribute: bool = True) -> None:
     """Replace a whole dataset laid out in directories by ``cols``.
 
-    A rebalance on the partition columns sends each directory's rows to few
-    writers (few files per directory) while AQE splits a hot directory
-    across several tasks.  Static overwrite removes every old partition.
+    By default a rebalance on the partition columns sends each directory's
+    rows to few writers (few files per directory) while AQE splits a hot
+    directory across several tasks.  Pass ``distribute=False`` when the rows
+    are already spread for writing.  Static overwrite removes every old
+    partition.
     """
+    out = df.hint("rebalance", *cols) if distribute else df
     (
-        df.hint("rebalance", *cols)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
         .parquet(path)
