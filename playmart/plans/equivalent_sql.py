@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the DuckDB reference queries of this package.
+"""Shared SQL fragments for the equivalent DuckDB queries of this package.
 
 Each job module states, next to its code, a plain SQL query over the input
 tables (registered as views under their names) that computes the same

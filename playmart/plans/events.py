@@ -15,7 +15,7 @@ from playmart.functions.time import (
 )
 from playmart.operators.sinks import read_parquet, write_partitioned
 from playmart.operators.store import TableStore
-from playmart.plans import reference_sql as _r
+from playmart.plans import equivalent_sql as _r
 from playmart.plans.warehouse import QUARANTINE, STAGING_EVENTS
 from playmart.schemas import CSV_FIELDS
 from playmart.session import ensure_utc, work_path
@@ -125,7 +125,7 @@ def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, path, PLAY_TIMES)
 
 
-# ---- reference SQL (DuckDB, input tables as views) --------------------------------
+# ---- equivalent SQL (DuckDB, input tables as views) --------------------------------
 
 FILTER_PLAYS_SQL = "SELECT * FROM log_events WHERE page = 'NextSong'"
 EPOCH_MS_TIMESTAMPS_SQL = f"""

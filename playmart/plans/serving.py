@@ -18,7 +18,7 @@ from playmart.functions.predicates import names_artist
 from playmart.operators import keyed
 from playmart.operators.matching import last_by_order
 from playmart.operators.merge import upsert_last_wins
-from playmart.plans import reference_sql as _r
+from playmart.plans import equivalent_sql as _r
 from playmart.operators.sinks import read_csv_text, write_csv_quoted
 from playmart.session import work_path
 from playmart.tables import read_table
@@ -248,7 +248,7 @@ def serving_tables_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# ---- reference SQL (DuckDB, input tables as views) --------------------------------
+# ---- equivalent SQL (DuckDB, input tables as views) --------------------------------
 
 _EXTRACT = """
 extract AS (

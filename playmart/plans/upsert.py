@@ -17,7 +17,7 @@ from playmart.operators.ids import assign_dense_ids, next_id_after
 from playmart.operators.matching import attach_first_match, first_by_order, song_artist_lookup
 from playmart.operators.merge import insert_if_absent, new_keys, upsert_columns
 from playmart.operators.store import TableStore
-from playmart.plans import reference_sql as _r
+from playmart.plans import equivalent_sql as _r
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.session import ensure_utc, work_path
 from playmart.tables import read_table
@@ -218,7 +218,7 @@ def load_keyed_star_into(spark: SparkSession, tables_dir: str, root: str) -> Tab
     return store
 
 
-# ---- reference SQL (DuckDB, input tables as views) --------------------------------
+# ---- equivalent SQL (DuckDB, input tables as views) --------------------------------
 
 UPSERT_SONGS_SQL = "WITH" + _r.KEYED_SONGS + " SELECT * FROM keyed_songs"
 UPSERT_ARTISTS_SQL = "WITH" + _r.KEYED_ARTISTS + " SELECT * FROM keyed_artists"
