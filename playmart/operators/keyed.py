@@ -71,3 +71,8 @@ def lookup(
     for k, v in {**partition_key, **(clustering_key or {})}.items():
         cond = cond & (F.col(k) == F.lit(v).cast(types[k]))
     return table.where(cond)
+
+
+def preview(table: DataFrame, key: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a table in key order (a per-task top-n merged once)."""
+    return table.orderBy(*key).limit(n)

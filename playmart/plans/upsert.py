@@ -96,6 +96,20 @@ def first_play_per_key(plays: DataFrame) -> DataFrame:
     return first_by_order(plays, PLAY_KEY, LOG_ORDER, PLAY_ATTRS)
 
 
+def within_batch_times(loaded: DataFrame, plays: DataFrame) -> DataFrame:
+    """Stored fact rows whose start_time lies in the batch's time range.
+
+    Only those rows can share a key with the batch, and the range filter is
+    pushed to the Parquet scan, where row-group statistics skip the files of
+    other days (fact appends are sorted by start_time).  The bounds are one
+    small aggregate brought to the driver.
+    """
+    bounds = plays.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return loaded.limit(0)
+    return loaded.where(F.col("start_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+
+
 def match_plays(firsts: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Attach song_id and artist_id by the exact (title, artist name, duration) triple."""
     return attach_first_match(firsts, song_artist_lookup(songs, artists))
@@ -106,7 +120,7 @@ def build_songplays(plays: DataFrame, songs: DataFrame, artists: DataFrame, star
     """Fact rows for the distinct plays not already in ``loaded``, with dense ids from ``start_id``."""
     firsts = first_play_per_key(plays)
     if loaded is not None:
-        firsts = new_keys(firsts, loaded, PLAY_KEY, null_safe=("session_id",))
+        firsts = new_keys(firsts, within_batch_times(loaded, plays), PLAY_KEY, null_safe=("session_id",))
     matched = match_plays(firsts, songs, artists)
     order = [F.col(c).asc_nulls_first() for c in ("start_time", "user_id", "session_id")]
     return assign_dense_ids(matched, order, start_id).select(*SONGPLAYS.columns)
@@ -141,7 +155,7 @@ def load_log_batch(store: TableStore, events: DataFrame) -> None:
     store.append(TIME, new_keys(build_time(plays), store.read(TIME), ["start_time"]))
     loaded = store.read(SONGPLAYS)
     fact = build_songplays(plays, store.read(SONGS), store.read(ARTISTS), next_id_after(loaded), loaded)
-    store.append(SONGPLAYS, fact)
+    store.append(SONGPLAYS, fact.sortWithinPartitions("start_time"))
 
 
 def load_keyed_star(store: TableStore, records: DataFrame, events: DataFrame) -> DataFrame:

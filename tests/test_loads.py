@@ -102,3 +102,16 @@ def test_store_rewrite_is_versioned(spark):
     store.replace(USERS, spark.createDataFrame([(1, "a", "b", "F", "paid")], USERS.schema))
     assert store.version("users") == 2
     assert [r.level for r in store.read(USERS).collect()] == ["paid"]
+
+
+def test_reset_and_register_star_tables(spark, small):
+    root = work_path(spark, "register")
+    store = upsert.load_keyed_star_into(spark, small, root)
+    specs = [SONGS, ARTISTS, USERS, TIME, SONGPLAYS]
+    store.register("star_check", specs)
+    n = spark.sql("SELECT count(*) AS n FROM star_check.songplays").first().n
+    assert n == store.read(SONGPLAYS).count() > 0
+    first = keyed.preview(spark.table("star_check.songplays"), ["songplay_id"], 3)
+    assert [r.songplay_id for r in first.collect()] == [0, 1, 2]
+    store.reset(specs)
+    assert all(store.read(s).count() == 0 for s in specs)
