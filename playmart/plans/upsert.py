@@ -116,12 +116,18 @@ def match_plays(firsts: DataFrame, songs: DataFrame, artists: DataFrame) -> Data
 
 
 def build_songplays(plays: DataFrame, songs: DataFrame, artists: DataFrame, start_id: int = 0,
-                    loaded: DataFrame | None = None) -> DataFrame:
-    """Fact rows for the distinct plays not already in ``loaded``, with dense ids from ``start_id``."""
+                    loaded: DataFrame | None = None, with_ids: bool = True) -> DataFrame:
+    """Fact rows for the distinct plays not already in ``loaded``, with dense ids from ``start_id``.
+
+    ``with_ids=False`` leaves songplay_id null, for questions that never read
+    it: numbering costs a range shuffle and a checkpoint.
+    """
     firsts = first_play_per_key(plays)
     if loaded is not None:
         firsts = new_keys(firsts, within_batch_times(loaded, plays), PLAY_KEY, null_safe=("session_id",))
     matched = match_plays(firsts, songs, artists)
+    if not with_ids:
+        return matched.withColumn("songplay_id", F.lit(None).cast("bigint")).select(*SONGPLAYS.columns)
     order = [F.col(c).asc_nulls_first() for c in ("start_time", "user_id", "session_id")]
     return assign_dense_ids(matched, order, start_id).select(*SONGPLAYS.columns)
 
