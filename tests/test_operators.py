@@ -126,3 +126,17 @@ def test_constraint_report_counts_and_fails(spark):
         pass
     else:
         raise AssertionError("a broken constraint must fail the load")
+
+
+def test_listener_estimate_within_five_percent(spark, small):
+    from playmart.plans import reports
+
+    records = spark.read.parquet(f"{small}/song_records.parquet")
+    events = spark.read.parquet(f"{small}/log_events.parquet")
+    fact = reports.keyed_star_tables(records, events)["songplays"]
+    est = reports.listeners_estimate(fact)
+    exact = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count_distinct("user_id").alias("n"))
+    joined = est.join(exact, "song_id", "full_outer")
+    assert joined.where(F.col("n").isNull() | F.col("listeners_approx").isNull()).count() == 0
+    worst = joined.select(F.max(F.abs(F.col("listeners_approx") - F.col("n")) / F.col("n"))).first()[0]
+    assert worst <= 0.05
