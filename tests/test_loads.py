@@ -12,6 +12,7 @@ from playmart.operators.store import TableStore
 from playmart.plans import incremental, lake, serving, upsert
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.session import work_path
+from tests.compare import compare
 
 
 def _rows(df, drop=()):
@@ -45,6 +46,8 @@ def test_daily_replay_equals_one_load_apart_from_ids(spark, four_files):
     one = upsert.upsert_songplays(spark, four_files)
     replay = incremental.daily_batch_replay(spark, four_files)
     assert _rows(replay, ["songplay_id"]) == _rows(one, ["songplay_id"])
+    ok, msg = compare(replay, four_files, incremental.DAILY_BATCH_REPLAY_SQL)
+    assert ok, msg
 
 
 def test_restart_after_stop_equals_uninterrupted_run(spark, four_files):
@@ -59,6 +62,8 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, four_files):
     assert kept.count() == stored.count()
     ids = [r.songplay_id for r in restarted.collect()]
     assert len(ids) == len(set(ids))
+    ok, msg = compare(restarted, four_files, incremental.LOAD_RESTART_AFTER_STOP_SQL)
+    assert ok, msg
 
 
 def test_keyed_lookup_reads_one_bucket(spark, small):
