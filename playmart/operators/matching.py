@@ -39,6 +39,21 @@ def last_by_order(df: DataFrame, key: list[str], order: list[str], values: list[
     )
 
 
+def first_and_last_by_order(df: DataFrame, key: list[str], order: list[str], first_values: list[str],
+                            last_values: list[str]) -> DataFrame:
+    """One row per non-null key with ``first_values`` from its first row and
+    ``last_values`` from its last row in ``order``, in a single aggregation."""
+    first = F.min(F.struct(*[F.col(c) for c in order + first_values])).alias("_first")
+    last = F.max(F.struct(*[F.col(c) for c in order + last_values])).alias("_last")
+    return (
+        df.where(_all_not_null(key))
+        .groupBy(*key)
+        .agg(first, last)
+        .select(*key, *[F.col(f"_first.{v}").alias(v) for v in first_values],
+                *[F.col(f"_last.{v}").alias(v) for v in last_values])
+    )
+
+
 def _all_not_null(cols: list[str]):
     cond = F.lit(True)
     for c in cols:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.matching import first_by_order, last_by_order
+from playmart.operators.matching import first_and_last_by_order, first_by_order, last_by_order
 
 
 def new_keys(batch: DataFrame, target: DataFrame, key: list[str], null_safe: tuple[str, ...] = ()) -> DataFrame:
@@ -64,9 +64,7 @@ def upsert_columns(
     ``update`` from their last batch row, even when that value is null.
     Both sides are reduced to one row per key before the full outer join.
     """
-    firsts = first_by_order(batch, key, order, keep)
-    lasts = last_by_order(batch, key, order, update)
-    b = firsts.join(lasts, key).withColumn("_in_batch", F.lit(True))
+    b = first_and_last_by_order(batch, key, order, keep, update).withColumn("_in_batch", F.lit(True))
     t = target.select(*key, *keep, *update).withColumn("_in_target", F.lit(True))
     tb = t.alias("t").join(b.alias("b"), key, "full_outer")
     out = [F.col(k) for k in key]
