@@ -1,4 +1,14 @@
-"""Keep the session-playlist lookup table current as CSV event files arrive."""
+"""Keep the session-playlist lookup table current as CSV event files arrive.
+
+Upserts on immutable files are merged on read: every micro-batch appends its
+rows (reduced to the last row per key within the batch) together with their
+arrival position, so a write costs in proportion to the batch, not the table.
+The table's content is the row last in arrival order per key over all stored
+rows; a compaction every few batches rewrites that content as a new
+committed version, which bounds how much a reader has to merge.  Appending
+the same micro-batch twice (a replay after a failure) changes nothing,
+because identical rows collapse in the merge.
+"""
 
 from __future__ import annotations
 
@@ -26,8 +36,23 @@ PLAYLIST_STATE = TableSpec(
 )
 
 
+def last_per_key(rows: DataFrame) -> DataFrame:
+    """The row last in (file_name, line_no) order for each key, keeping that position."""
+    return (
+        rows.groupBy(*KEY)
+        .agg(F.max(F.struct(*ORDER, *VALUES)).alias("_last"))
+        .select(*KEY, *[F.col(f"_last.{c}").alias(c) for c in VALUES + ORDER])
+    )
+
+
+def current_playlist(store: TableStore) -> DataFrame:
+    """The table as it stands: stored rows merged, the last insert winning per key."""
+    return last_per_key(store.read(PLAYLIST_STATE)).select(*serving.PLAYLIST_SESSION.fieldNames())
+
+
 def start_playlist_upsert(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
-                          available_now: bool = True, processing_time: str = "1 minute"):
+                          available_now: bool = True, processing_time: str = "1 minute",
+                          compact_every: int = 8):
     store = TableStore(spark, store_root)
     store.create_empty(PLAYLIST_STATE)
     root_uri = qualified_uri(spark, landing)
@@ -51,14 +76,9 @@ def start_playlist_upsert(spark: SparkSession, landing: str, store_root: str, ch
             *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_FIELDS],
         )
         typed = serving.playlist_rows(serving.extract(positioned))
-        current = store.read(PLAYLIST_STATE)
-        both = current.unionByName(typed.select(*PLAYLIST_STATE.columns))
-        merged = (
-            both.groupBy(*KEY)
-            .agg(F.max(F.struct(*ORDER, *VALUES)).alias("_last"))
-            .select(*KEY, *[F.col(f"_last.{c}").alias(c) for c in VALUES + ORDER])
-        )
-        store.replace(PLAYLIST_STATE, merged)
+        store.append(PLAYLIST_STATE, last_per_key(typed))
+        if (batch_id + 1) % compact_every == 0:
+            store.replace(PLAYLIST_STATE, last_per_key(store.read(PLAYLIST_STATE)))
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -68,4 +88,4 @@ def start_playlist_upsert(spark: SparkSession, landing: str, store_root: str, ch
 def upsert_until_caught_up(spark: SparkSession, landing: str, store_root: str, checkpoint: str) -> DataFrame:
     query = start_playlist_upsert(spark, landing, store_root, checkpoint, available_now=True)
     query.awaitTermination()
-    return TableStore(spark, store_root).read(PLAYLIST_STATE).select(*serving.PLAYLIST_SESSION.fieldNames())
+    return current_playlist(TableStore(spark, store_root))
