@@ -133,9 +133,11 @@ def build_songplays(plays: DataFrame, songs: DataFrame, artists: DataFrame, star
 
 
 def load_catalogue(store: TableStore, records: DataFrame) -> None:
-    """Add songs and artists whose key is new, each from its first record."""
-    for spec in (SONGS, ARTISTS, USERS, TIME, SONGPLAYS):
-        store.create_empty(spec)
+    """Add songs and artists whose key is new, each from its first record.
+
+    A table that does not exist yet reads as empty and is created by its
+    first append, so every table of the load exists afterwards.
+    """
     songs_added, _ = insert_if_absent(
         store.read(SONGS), song_rows(records), ["song_id"], ["file_path"], ["title", "artist_id", "year", "duration"]
     )
