@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
+LAYOUT_MARKER = "_buckets="  # an empty file whose name records the bucket count
 
 
 def key_bucket(cols: list[Column], buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -37,7 +38,8 @@ def write_keyed(
     several writers, each producing a sorted file in that bucket.
     """
     order = ["key_bucket", *partition_key, *clustering_key]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         with_key_bucket(df, partition_key, buckets)
         .repartitionByRange(n, *order)
@@ -46,6 +48,28 @@ def write_keyed(
         .partitionBy("key_bucket")
         .parquet(path)
     )
+    fs, marker = _fs(spark, f"{path}/{LAYOUT_MARKER}{buckets}")
+    fs.create(marker, True).close()
+
+
+def stored_buckets(spark: SparkSession, path: str) -> int:
+    """The bucket count a keyed table was written with (recorded beside its data).
+
+    A lookup must hash with the same count, or it would read the wrong bucket
+    and silently find nothing.
+    """
+    fs, root = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    counts = [int(n[len(LAYOUT_MARKER):]) for n in names if n.startswith(LAYOUT_MARKER)]
+    if len(counts) != 1:
+        raise ValueError(f"{path}: no single recorded bucket count")
+    return counts[0]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

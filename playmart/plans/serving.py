@@ -183,41 +183,42 @@ def serving_song_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_table("user_song_history", _extract(spark, tables_dir))
 
 
-def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _stored(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, int]:
+    """Build and store one lookup table; return it with its recorded bucket count."""
     path = work_path(spark, name)
     store_table(name, build_table(name, _extract(spark, tables_dir)), path)
-    return read_stored(spark, name, path)
+    return read_stored(spark, name, path), keyed.stored_buckets(spark, path)
 
 
 def sink_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The song-in-session table stored by bucket of sessionId, read back."""
-    return _stored(spark, tables_dir, "song_in_session")
+    return _stored(spark, tables_dir, "song_in_session")[0]
 
 
 def lookup_song_at_position(spark: SparkSession, tables_dir: str, session: int | None = None,
                             item: int | None = None) -> DataFrame:
-    stored = _stored(spark, tables_dir, "song_in_session")
+    stored, buckets = _stored(spark, tables_dir, "song_in_session")
     if session is None:
         session = busiest_key(stored, ["sessionId"], ["sessionId"]).get("sessionId")
     if item is None:
-        item = keyed.lookup(stored, {"sessionId": session}).agg(F.min("itemInSession")).first()[0]
-    return song_at_position(stored, session, item)
+        item = keyed.lookup(stored, {"sessionId": session}, None, buckets).agg(F.min("itemInSession")).first()[0]
+    return song_at_position(stored, session, item, buckets)
 
 
 def lookup_session_playlist(spark: SparkSession, tables_dir: str, user: int | None = None,
                             session: int | None = None) -> DataFrame:
-    stored = _stored(spark, tables_dir, "song_playlist_session")
+    stored, buckets = _stored(spark, tables_dir, "song_playlist_session")
     if user is None or session is None:
         top = busiest_key(stored, ["sessionId", "userId"], ["sessionId", "userId"])
         user, session = top.get("userId"), top.get("sessionId")
-    return session_playlist(stored, user, session)
+    return session_playlist(stored, user, session, buckets)
 
 
 def lookup_song_listeners(spark: SparkSession, tables_dir: str, song: str | None = None) -> DataFrame:
-    stored = _stored(spark, tables_dir, "user_song_history")
+    stored, buckets = _stored(spark, tables_dir, "user_song_history")
     if song is None:
         song = busiest_key(stored, ["song"], ["song"]).get("song")
-    return song_listeners(stored, song)
+    return song_listeners(stored, song, buckets)
 
 
 def sink_csv_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:

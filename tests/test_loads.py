@@ -68,10 +68,11 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, four_files):
 
 def test_keyed_lookup_reads_one_bucket(spark, small):
     path = work_path(spark, "keyed")
-    serving.store_table("song_in_session", serving.serving_song_in_session(spark, small), path)
+    serving.store_table("song_in_session", serving.serving_song_in_session(spark, small), path, buckets=16)
     stored = serving.read_stored(spark, "song_in_session", path)
+    assert keyed.stored_buckets(spark, path) == 16
     some = stored.select("sessionId").first().sessionId
-    found = keyed.lookup(stored, {"sessionId": some})
+    found = keyed.lookup(stored, {"sessionId": some}, None, keyed.stored_buckets(spark, path))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(key_bucket" in plan and "= " in plan
     assert found.count() == stored.where(F.col("sessionId") == some).count()
