@@ -121,3 +121,14 @@ def test_reset_and_register_star_tables(spark, small):
     assert [r.songplay_id for r in first.collect()] == [0, 1, 2]
     store.reset(specs)
     assert all(store.read(s).count() == 0 for s in specs)
+
+
+def test_constraint_check_can_fail_the_load(spark, small):
+    from playmart.operators.merge import ConstraintViolation
+    from playmart.plans import warehouse
+
+    report = {(r.table_name, r.constraint): r.violations for r in warehouse.constraint_check(spark, small).collect()}
+    assert len(report) == 15 and report[("songplays", "primary_key")] == 0
+    if any(report.values()):
+        with pytest.raises(ConstraintViolation):
+            warehouse.constraint_check(spark, small, fail=True)
