@@ -28,7 +28,7 @@ from playmart.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_DARTS = 20, 5
+BANDS, BAND_DARTS = 32, 8
 DARTS = BANDS * BAND_DARTS
 
 
