@@ -7,86 +7,25 @@ looks every digest up: a text whose bits were all set again may be repeated and
 is shuffled to be grouped, every other text is unique for certain and stays in
 its task.
 
-The bit map is the only thing broadcast.  It has ``BITS_PER_TEXT`` bits for each
-text, up to ``MOST_BITS`` (32 MB); in a larger corpus more unique texts are
-shuffled, which costs time and changes no result.
+The bit map is the only thing broadcast, and its size has a limit; in a corpus beyond
+that more unique texts are shuffled, which costs time and changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.words import mix
+from playmart.llm.bloom import key_bits, may_hold
 from playmart.session import written
 from playmart.tables import read_table
 
-BITS_PER_TEXT = 16
-MOST_BITS = 1 << 28
-CHUNK_BITS = 1 << 20
-
 
 def normalized(text: Column) -> Column:
     """Each run of blanks as one space; single spaces need no change, so they are not matched."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), "[ \\x09-\\x0D]{2,}|[\\x09-\\x0D]", " ")
 
 
-def bit_positions(keys: np.ndarray, n_bits: int) -> list[np.ndarray]:
-    """Two places in the bit map for each 64-bit key; ``n_bits`` is a power of two."""
-    spread = mix(keys.astype(np.int64).view(np.uint64))
-    return [(x & np.uint64(n_bits - 1)).astype(np.int64) for x in (spread, spread >> np.uint64(32))]
-
-
-def repeated_bits(keys: DataFrame, n_texts: int) -> tuple[int, dict[int, bytes]]:
-    """First pass: the bits that at least two keys set, by chunk of the bit map.
-
-    Tasks send their bits as packed positions; a chunk's bits are combined batch by batch.
-    """
-    n_bits = CHUNK_BITS
-    while n_bits < min(MOST_BITS, BITS_PER_TEXT * n_texts):
-        n_bits *= 2
-
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = np.sort(np.concatenate(bit_positions(batch.column(0).to_numpy(), n_bits)))
-            cuts = np.flatnonzero(np.diff(bits // CHUNK_BITS, prepend=-1))
-            parts = [x.astype(np.uint32).tobytes() for x in np.split(bits % CHUNK_BITS, cuts[1:])] if len(cuts) else []
-            yield pa.record_batch([pa.array(bits[cuts] // CHUNK_BITS, pa.int64()), pa.array(parts, pa.binary())], ["chunk", "bits"])
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, bits in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                counts = held.setdefault(chunk, np.zeros(CHUNK_BITS, np.uint8))
-                at, times = np.unique(np.frombuffer(bits, np.uint32), return_counts=True)
-                counts[at] = np.minimum(counts[at] + np.minimum(times, 2), 2)
-        for chunk, counts in held.items():
-            yield pa.record_batch([pa.array([chunk], pa.int64()), pa.array([np.packbits(counts > 1).tobytes()], pa.binary())], ["chunk", "bits"])
-
-    schema = "chunk long, bits binary"
-    merged = keys.mapInArrow(positions, schema).repartition(max(1, n_bits // CHUNK_BITS // 8), "chunk").mapInArrow(combine, schema)
-    return n_bits, {row.chunk: bytes(row.bits) for row in merged.collect()}
-
-
-def may_repeat(spark: SparkSession, bits: tuple[int, dict[int, bytes]], key: Column) -> Column:
-    """Second pass: false only for keys that occur once."""
-    n_bits, chunks = bits
-    shared = spark.sparkContext.broadcast(b"".join(chunks.get(i, bytes(CHUNK_BITS // 8)) for i in range(n_bits // CHUNK_BITS)))
-
-    @F.pandas_udf("boolean")
-    def look_up(keys: pd.Series) -> pd.Series:
-        packed = np.frombuffer(shared.value, np.uint8)
-        found = [(packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 for at in bit_positions(keys.to_numpy(), n_bits)]
-        return pd.Series((found[0] & found[1]).astype(bool))
-
-    return look_up(key)
-
-
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: which document of its group of equal texts stays.
 
@@ -99,8 +38,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .withColumn("key", F.xxhash64("text_sha256")),
         "text-digests",
     )
-    bits = repeated_bits(digests.select("key"), digests.count())
-    checked = digests.withColumn("shuffled", may_repeat(spark, bits, F.col("key")))
+    bits = key_bits(digests.select("key"), digests.count(), times=2)
+    checked = digests.withColumn("shuffled", may_hold(spark, bits, F.col("key")))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
     groups = checked.where("shuffled").groupBy("text_sha256").agg(F.min(place).alias("first"), F.count("*").alias("group_size"))
     repeated = checked.where("shuffled").join(groups, "text_sha256")
@@ -115,9 +54,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     digest = F.sha2(normalized(docs["text"]), 256)
     keys = written(docs.select(F.xxhash64(digest).alias("key")), "text-keys")
-    bits = repeated_bits(keys, keys.count())
+    bits = key_bits(keys, keys.count(), times=2)
     rows = docs.select(digest.alias("digest"), F.struct(docs["doc_id"].isNull(), docs["doc_id"]).alias("place"), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
-    rows = rows.withColumn("shuffled", may_repeat(spark, bits, F.xxhash64("digest")))
+    rows = rows.withColumn("shuffled", may_hold(spark, bits, F.xxhash64("digest")))
     firsts = rows.where("shuffled").groupBy("digest").agg(F.min_by("document", "place").alias("document"))
     return rows.where("not shuffled").select("document.*").unionByName(firsts.select("document.*"))
 

@@ -2,7 +2,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from playmart.llm import exact
+from playmart.llm import bloom, exact
 from tests.llm.conftest import prose
 
 
@@ -39,7 +39,7 @@ def test_empty_table(make):
 
 def test_only_possible_repeats_are_shuffled(spark):
     keys = spark.range(20_000).selectExpr("xxhash64(id) key").union(spark.range(100).selectExpr("xxhash64(id) key"))
-    checked = keys.withColumn("again", exact.may_repeat(spark, exact.repeated_bits(keys, 20_100), keys["key"]))
+    checked = keys.withColumn("again", bloom.may_hold(spark, bloom.key_bits(keys, 20_100, times=2), keys["key"]))
     repeated = checked.where("again").select("key")
     assert repeated.count() < 700
     assert spark.range(100).selectExpr("xxhash64(id) key").subtract(repeated).count() == 0
