@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.bloom import key_bits, may_hold
 from playmart.llm.words import STEP, Block, blocks, mix, seen_before
 from playmart.session import written
 from playmart.tables import read_table
@@ -109,7 +110,9 @@ def similar_links(sketched: DataFrame) -> DataFrame:
     )
     pairs = written(pairs, "near-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct()
-    units = sketched.select("shingles", "units").join(ends, "shingles", "left_semi").dropDuplicates(["shingles"])
+    ends = key_bits(ends.select(F.col("shingles").alias("key")), ends.count())
+    units = sketched.select("shingles", "units").where("shingles is not null")
+    units = units.where(may_hold(units.sparkSession, ends, F.col("shingles"))).dropDuplicates(["shingles"])
     both = pairs.join(units.toDF("a", "units_a"), "a").join(units.toDF("b", "units_b"), "b")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
