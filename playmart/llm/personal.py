@@ -177,9 +177,12 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data, with counts of the strict matches by kind."""
     found = personal_data(read_table(spark, tables_dir, "documents"))
     strict = F.filter("spans", lambda x: x["strict"])
-    counts = [F.size(F.filter(strict, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *[count_kind(strict, kind) for kind in KINDS], F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """All addresses and numbers here are made up for the tests."""
 
+import hashlib
 import re
 
 from hypothesis import example, given, settings
@@ -53,5 +54,13 @@ def test_documents(make, odd_rows):
     assert len(added) == 20 and {s.kind for s in added} == {"phone"}
 
 
+def test_counts_and_digest(spark, small):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    for r in personal.personal_data_spans(spark, small).collect():
+        spans = sorted(plain(texts[r.doc_id]), key=lambda s: (s[1], personal.KINDS.index(s[0])))
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in personal.KINDS]
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+
+
 def test_empty_table(make):
     assert personal.personal_data(make([])).count() == 0
