@@ -32,7 +32,9 @@ SEED = 128
 SEEDS_INSIDE = PASSAGE - SEED + 1
 POSITION_BITS = np.uint64(28)
 CROWDED, PARTS = 3000, 64
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
+#: Hashing every position takes many times a text's size, so blocks are small.
+HASHED_BYTES = 1 << 18
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -101,7 +103,7 @@ def copied_passages(texts: DataFrame) -> DataFrame:
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, block in blocks(batch.column("text")):
+            for _, block in blocks(batch.column("text"), HASHED_BYTES):
                 yield pa.record_batch([pa.array(fragments(block)[0])], ["key"])
 
     counts = written(texts.select("text").mapInArrow(seeds, "key long").groupBy("key").count().where("count > 1"), "passage-seeds")
@@ -110,7 +112,7 @@ def copied_passages(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, block in blocks(batch.column("text")):
+            for begin, block in blocks(batch.column("text"), HASHED_BYTES):
                 key, first, last = fragments(block)
                 doc = np.searchsorted(block.begins, first, side="right") - 1
                 raw = block.data.tobytes()
@@ -136,20 +138,38 @@ def copied_passages(texts: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(len(rows)), windows)
             inner = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
             starts = offsets[owner] + inner
-            copied = copied_starts(block.data[:-1], starts)
+            hashes = block.hashes(starts, starts + PASSAGE).view(np.int64)
+            # Equal fragments are copies of each other; one of them is sorted with the rest.  A fragment in which no
+            # string's hash occurs twice has no copies and need not be sorted.
+            copies: dict[bytes, list[int]] = {}
+            for i, part in enumerate(parts):
+                copies.setdefault(part, []).append(i)
+            single, copied_whole = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
+            for same in copies.values():
+                single[same[0]] = True
+                copied_whole[same] = len(same) > 1
+            often = np.unique(hashes[single[owner]], return_inverse=True, return_counts=True)
+            maybe = np.zeros(len(rows), bool)
+            maybe[owner[single[owner]][often[2][often[1]] > 1]] = True
+            copied = copied_whole[owner]
+            if maybe.any():
+                chosen = np.flatnonzero(maybe)
+                moved = np.zeros(len(rows), np.int64)
+                moved[chosen] = np.cumsum(lengths[chosen]) - lengths[chosen]
+                at = np.flatnonzero(maybe[owner])
+                data = np.frombuffer(b"".join(parts[i] for i in chosen), np.uint8)
+                copied[at] |= copied_starts(data, moved[owner[at]] + inner[at])
             at = np.flatnonzero(copied)
             edge = np.flatnonzero((np.diff(at, prepend=-2) > 1) | (np.diff(owner[at], prepend=-1) != 0))
             a, b = at[edge], at[np.append(edge[1:], len(at)) - 1] if len(at) else at
             keys, begins = np.array(keys), np.array(begins)
             loose = np.flatnonzero(np.array(splits)[owner])
-            hashes = block.hashes(starts[loose], starts[loose] + PASSAGE).view(np.int64)
-            keep = np.unique(hashes, return_index=True)[1]
-            loose, hashes = loose[keep], hashes[keep]
+            loose = loose[np.unique(hashes[loose], return_index=True)[1]]
             own = np.concatenate([owner[a], owner[loose]])
             start = begins[own] + np.concatenate([inner[a], inner[loose]])
             length = np.concatenate([inner[b] - inner[a], np.zeros(len(loose), np.int64)]) + PASSAGE
             mask = np.arange(len(own)) < len(a)
-            return pa.record_batch([pa.array(keys[own]), pa.array(start), pa.array(start + length), pa.array(np.concatenate([np.zeros(len(a), np.int64), hashes]), mask=mask)],
+            return pa.record_batch([pa.array(keys[own]), pa.array(start), pa.array(start + length), pa.array(np.concatenate([np.zeros(len(a), np.int64), hashes[loose]]), mask=mask)],
                                    ["text_key", "start", "end", "hash"])
 
         held, size, last = [], 0, None
