@@ -213,7 +213,8 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     keys = written(rows.where(F.octet_length("text") >= PASSAGE).select(F.col("text_key").alias("key"), F.octet_length("text").alias("size")), "text-keys")
     copies = keys.groupBy("key").agg(F.count("*").alias("n"), F.max("size").cast("long").alias("end")).where("n > 1")
-    passages = copied_passages(distinct_texts(rows, key_bits(keys.select("key"), keys.count(), times=2)))
+    texts = written(distinct_texts(rows, key_bits(keys.select("key"), keys.count(), times=2)), "distinct-texts")
+    passages = copied_passages(texts)
     ranges = passages.unionByName(copies.select(F.col("key").alias("text_key"), F.lit(0).cast("long").alias("start"), "end"))
     ranges = written(ranges.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "text-passages")
     rows = rows.withColumn("changed", may_hold(spark, key_bits(ranges.select(F.col("text_key").alias("key")), ranges.count()), F.col("text_key")))
