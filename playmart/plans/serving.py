@@ -207,10 +207,14 @@ def lookup_song_at_position(spark: SparkSession, tables_dir: str, session: int |
 
 def lookup_session_playlist(spark: SparkSession, tables_dir: str, user: int | None = None,
                             session: int | None = None) -> DataFrame:
+    """A playlist; what is not given is chosen as the busiest among the rows that match what is."""
     stored, buckets = _stored(spark, tables_dir, "song_playlist_session")
     if user is None or session is None:
-        top = busiest_key(stored, ["sessionId", "userId"], ["sessionId", "userId"])
-        user, session = top.get("userId"), top.get("sessionId")
+        given = stored if user is None else stored.where(F.col("userId") == user)
+        given = given if session is None else given.where(F.col("sessionId") == session)
+        top = busiest_key(given, ["sessionId", "userId"], ["sessionId", "userId"])
+        user = top.get("userId") if user is None else user
+        session = top.get("sessionId") if session is None else session
     return session_playlist(stored, user, session, buckets)
 
 

@@ -140,3 +140,17 @@ def test_listener_estimate_within_five_percent(spark, small):
     assert joined.where(F.col("n").isNull() | F.col("listeners_approx").isNull()).count() == 0
     worst = joined.select(F.max(F.abs(F.col("listeners_approx") - F.col("n")) / F.col("n"))).first()[0]
     assert worst <= 0.05
+
+
+def test_playlist_lookup_keeps_the_given_user(spark, small):
+    from playmart.plans.serving import lookup_session_playlist
+
+    assert lookup_session_playlist(spark, small, user=-1).count() == 0
+    assert lookup_session_playlist(spark, small).count() > 0
+
+
+def test_empty_fact_counts_no_rows(spark):
+    from playmart.plans.reports import fact_summary
+
+    empty = spark.createDataFrame([], "song_id string, user_id long, start_time timestamp, session_id long")
+    assert fact_summary("none", empty).first()[1:] == (0, 0, 0)
