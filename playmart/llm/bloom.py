@@ -59,15 +59,25 @@ def key_bits(keys: DataFrame, n_keys: int, times: int = 1) -> tuple[int, dict[in
     return n_bits, {row.chunk: bytes(row.bits) for row in merged.collect()}
 
 
+def packed_bits(bits: tuple[int, dict[int, bytes]]) -> bytes:
+    """The whole bit map as bytes, to be broadcast."""
+    n_bits, chunks = bits
+    return b"".join(chunks.get(i, bytes(CHUNK_BITS // 8)) for i in range(n_bits // CHUNK_BITS))
+
+
+def look_up(packed: bytes, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's bits are all set."""
+    bits = np.frombuffer(packed, np.uint8)
+    found = [(bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 for at in bit_positions(keys, 8 * len(bits))]
+    return (found[0] & found[1]).astype(bool)
+
+
 def may_hold(spark: SparkSession, bits: tuple[int, dict[int, bytes]], key: Column) -> Column:
     """Whether a key's bits are all set: true for every key that set them, and for few others."""
-    n_bits, chunks = bits
-    shared = spark.sparkContext.broadcast(b"".join(chunks.get(i, bytes(CHUNK_BITS // 8)) for i in range(n_bits // CHUNK_BITS)))
+    shared = spark.sparkContext.broadcast(packed_bits(bits))
 
     @F.pandas_udf("boolean")
-    def look_up(keys: pd.Series) -> pd.Series:
-        packed = np.frombuffer(shared.value, np.uint8)
-        found = [(packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 for at in bit_positions(keys.to_numpy(), n_bits)]
-        return pd.Series((found[0] & found[1]).astype(bool))
+    def found(keys: pd.Series) -> pd.Series:
+        return pd.Series(look_up(shared.value, keys.to_numpy()))
 
-    return look_up(key)
+    return found(key)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.bloom import key_bits, may_hold
+from playmart.llm.bloom import key_bits, look_up, may_hold, packed_bits
 from playmart.llm.words import Block, blocks
 from playmart.session import written
 from playmart.tables import read_table
@@ -107,24 +107,27 @@ def copied_passages(texts: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(fragments(block)[0])], ["key"])
 
     counts = written(texts.select("text").mapInArrow(seeds, "key long").groupBy("key").count().where("count > 1"), "passage-seeds")
-    repeated = key_bits(counts.select("key"), counts.count())
-    crowded = key_bits(counts.where(F.col("count") > CROWDED).select("key"), counts.where(F.col("count") > CROWDED).count())
+    many = counts.where(F.col("count") > CROWDED)
+    repeated = spark.sparkContext.broadcast(packed_bits(key_bits(counts.select("key"), counts.count())))
+    crowded = spark.sparkContext.broadcast(packed_bits(key_bits(many.select("key"), many.count())))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, block in blocks(batch.column("text"), HASHED_BYTES):
                 key, first, last = fragments(block)
+                again = look_up(repeated.value, key)
+                key, first, last = key[again], first[again], last[again]
+                split = look_up(crowded.value, key)
                 doc = np.searchsorted(block.begins, first, side="right") - 1
                 raw = block.data.tobytes()
                 for part in range(0, len(key), 2000):
                     x = slice(part, part + 2000)
                     yield pa.record_batch([
                         pa.array(key[x]), batch.column("text_key").take(pa.array(begin + doc[x])), pa.array(first[x] - block.begins[doc[x]]),
-                        pa.array([raw[a : b + PASSAGE] for a, b in zip(first[x], last[x], strict=True)], pa.binary()),
-                    ], ["key", "text_key", "start", "bytes"])
+                        pa.array([raw[a : b + PASSAGE] for a, b in zip(first[x], last[x], strict=True)], pa.binary()), pa.array(split[x]),
+                    ], ["key", "text_key", "start", "bytes", "split"])
 
-    pieces = texts.select("text_key", "text").mapInArrow(cut, "key long, text_key long, start long, bytes binary")
-    pieces = pieces.where(may_hold(spark, repeated, F.col("key"))).withColumn("split", may_hold(spark, crowded, F.col("key")))
+    pieces = texts.select("text_key", "text").mapInArrow(cut, "key long, text_key long, start long, bytes binary, split boolean")
     pieces = pieces.withColumn("part", F.when(F.col("split"), F.pmod("text_key", F.lit(PARTS))).otherwise(0))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
