@@ -21,4 +21,4 @@ def names_artist(artist: str = "artist") -> Column:
 def digit_user_id(user_id: str = "userId") -> Column:
     """The text user id as a bigint when it is all digits, else null."""
     c = F.col(user_id)
-    return F.when(c.rlike(r"^[0-9]+$"), F.expr(f"try_cast(`{user_id}` as bigint)"))
+    return F.when(c.rlike(r"^[0-9]+\z"), F.expr(f"try_cast(`{user_id}` as bigint)"))

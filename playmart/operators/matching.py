@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_by_order(df: DataFrame, key: list[str], order: list[str], values: list[str]) -> DataFrame:
+def first_by_order(df: DataFrame, key: list[str], order: list[str], values: list[str],
+                   nullable: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null key: the values of the first row in ``order``.
 
+    Key columns listed in ``nullable`` may be null; nulls there are equal to each other.
+
     A grouped ``min`` over a struct led by the order columns; partial
     aggregation runs before the shuffle, so a hot key is reduced map-side
     instead of landing whole in one task.
     """
     packed = F.min(F.struct(*[F.col(c) for c in order + values])).alias("_first")
-    out = df.where(_all_not_null(key)).groupBy(*key).agg(packed)
+    out = df.where(_all_not_null([k for k in key if k not in nullable])).groupBy(*key).agg(packed)
     return out.select(*key, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 

@@ -8,12 +8,12 @@ log events and (file_path, song_id) for song records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.predicates import digit_user_id, is_play
 from playmart.functions.time import calendar_parts, epoch_ms_to_timestamp, weekday_mon0
-from playmart.operators.ids import assign_dense_ids, next_id_after
+from playmart.operators.ids import assign_dense_ids
 from playmart.operators.matching import attach_first_match, first_by_order, song_artist_lookup
 from playmart.operators.merge import insert_if_absent, new_keys, upsert_columns
 from playmart.operators.store import TableStore
@@ -92,22 +92,25 @@ def build_time(plays: DataFrame) -> DataFrame:
 
 
 def first_play_per_key(plays: DataFrame) -> DataFrame:
-    """One row per (user_id, start_time, session_id), attributes from the first play."""
-    return first_by_order(plays, PLAY_KEY, LOG_ORDER, PLAY_ATTRS)
+    """One row per (user_id, start_time, session_id), attributes from the first play.
+
+    A play without a session is a play like any other; one without a user or time is none.
+    """
+    return first_by_order(plays, PLAY_KEY, LOG_ORDER, PLAY_ATTRS, nullable=("session_id",))
 
 
-def within_batch_times(loaded: DataFrame, plays: DataFrame) -> DataFrame:
-    """Stored fact rows whose start_time lies in the batch's time range.
+def in_batch_times(plays: DataFrame) -> Column:
+    """Whether a stored row's start_time lies in the batch's time range.
 
     Only those rows can share a key with the batch, and the range filter is
     pushed to the Parquet scan, where row-group statistics skip the files of
-    other days (fact appends are sorted by start_time).  The bounds are one
+    other days (appends are sorted by start_time).  The bounds are one
     small aggregate brought to the driver.
     """
     bounds = plays.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return loaded.limit(0)
-    return loaded.where(F.col("start_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+        return F.lit(False)
+    return F.col("start_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
 
 
 def match_plays(firsts: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def build_songplays(plays: DataFrame, songs: DataFrame, artists: DataFrame, star
     """
     firsts = first_play_per_key(plays)
     if loaded is not None:
-        firsts = new_keys(firsts, within_batch_times(loaded, plays), PLAY_KEY, null_safe=("session_id",))
+        firsts = new_keys(firsts, loaded, PLAY_KEY, null_safe=("session_id",))
     matched = match_plays(firsts, songs, artists)
     if not with_ids:
         return matched.withColumn("songplay_id", F.lit(None).cast("bigint")).select(*SONGPLAYS.columns)
@@ -136,8 +139,14 @@ def load_catalogue(store: TableStore, records: DataFrame) -> None:
     """Add songs and artists whose key is new, each from its first record.
 
     A table that does not exist yet reads as empty and is created by its
-    first append, so every table of the load exists afterwards.
+    first append, so every table of the load exists afterwards.  Both tables
+    are published in one commit.
     """
+    with store.commit():
+        _load_catalogue(store, records)
+
+
+def _load_catalogue(store: TableStore, records: DataFrame) -> None:
     songs_added, _ = insert_if_absent(
         store.read(SONGS), song_rows(records), ["song_id"], ["file_path"], ["title", "artist_id", "year", "duration"]
     )
@@ -154,15 +163,23 @@ def load_log_batch(store: TableStore, events: DataFrame) -> None:
     Users are inserted or get their level replaced by their last play in the
     batch; time rows and plays are added only for new keys (plays compare
     session_id null-safe), and new plays get ids after the stored largest.
-    Every step is idempotent, so a batch that is redone adds nothing twice.
+    The three tables are published in one commit, and loading a batch again
+    adds nothing twice.
     """
+    with store.commit():
+        _load_log_batch(store, events)
+
+
+def _load_log_batch(store: TableStore, events: DataFrame) -> None:
     plays = keyed_plays(events)
+    recent = in_batch_times(plays)
     users = upsert_columns(store.read(USERS), plays, ["user_id"], LOG_ORDER,
                            ["first_name", "last_name", "gender"], ["level"])
     store.replace(USERS, users)
-    store.append(TIME, new_keys(build_time(plays), store.read(TIME), ["start_time"]))
-    loaded = store.read(SONGPLAYS)
-    fact = build_songplays(plays, store.read(SONGS), store.read(ARTISTS), next_id_after(loaded), loaded)
+    times = new_keys(build_time(plays), store.read(TIME).where(recent), ["start_time"])
+    store.append(TIME, times.sortWithinPartitions("start_time"))
+    fact = build_songplays(plays, store.read(SONGS), store.read(ARTISTS), store.next_id(SONGPLAYS, "songplay_id"),
+                           store.read(SONGPLAYS).where(recent))
     store.append(SONGPLAYS, fact.sortWithinPartitions("start_time"))
 
 
@@ -172,8 +189,9 @@ def load_keyed_star(store: TableStore, records: DataFrame, events: DataFrame) ->
     Null keys are never written, and running the load again with the same
     input leaves every table as it was.  Returns the songplays table.
     """
-    load_catalogue(store, records)
-    load_log_batch(store, events)
+    with store.commit():
+        load_catalogue(store, records)
+        load_log_batch(store, events)
     return store.read(SONGPLAYS)
 
 

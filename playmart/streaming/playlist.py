@@ -52,7 +52,7 @@ def current_playlist(store: TableStore) -> DataFrame:
 
 def start_playlist_upsert(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
                           available_now: bool = True, processing_time: str = "1 minute",
-                          compact_every: int = 8):
+                          compact_every: int = 8, files_per_trigger: int = 100):
     store = TableStore(spark, store_root)
     store.create_empty(PLAYLIST_STATE)
     root_uri = qualified_uri(spark, landing)
@@ -60,7 +60,7 @@ def start_playlist_upsert(spark: SparkSession, landing: str, store_root: str, ch
     rows = (
         spark.readStream.schema(schema)
         .options(**CSV_READ_OPTIONS, recursiveFileLookup="true", mode="FAILFAST")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .csv(landing)
         .select("*",
                 F.col("_metadata.file_path").alias("_file_path"),

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.session import ensure_utc
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))

@@ -66,6 +66,49 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, four_files):
     assert ok, msg
 
 
+def _events(spark, rows):
+    """Made-up plays of (file_name, line_no, ts, userId, sessionId)."""
+    names = "file_name string, line_no int, ts long, userId string, sessionId long"
+    rest = [F.lit(None).cast("string").alias(c) for c in
+            ("firstName", "lastName", "gender", "level", "location", "userAgent", "song", "artist")]
+    return spark.createDataFrame(rows, names).select("*", F.lit("NextSong").alias("page"), F.lit(None).cast("double").alias("length"), *rest)
+
+
+def test_batches_with_alike_names_and_plays_without_session_all_arrive(spark, small):
+    records = spark.read.parquet(f"{small}/song_records.parquet").limit(5)
+    events = _events(spark, [("a/b.json", 0, 1000, "1", 5), ("a_b.json", 0, 2000, "1", None), ("a_b.json", 1, 2000, "1", None)])
+    store = TableStore(spark, work_path(spark, "alike"))
+    with pytest.raises(incremental.StopRequested):
+        incremental.replay_batches(store, records, events, F.col("file_name"), stop_after=1)
+    fact = incremental.replay_batches(store, records, events, F.col("file_name"))
+    assert sorted((r.songplay_id, r.session_id) for r in fact.collect()) == [(0, 5), (1, None)]
+
+
+def test_a_batch_cut_short_is_invisible_and_stored_files_are_not_rewritten(spark, small, monkeypatch):
+    root = work_path(spark, "cut-short")
+    store = TableStore(spark, root)
+    incremental.adopt_stored_tables(store, small)
+    specs = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
+    before = [store.read(s).count() for s in specs]
+    records, events = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("song_records", "log_events"))
+    build = upsert.build_songplays
+
+    def stopped(*args, **kwargs):
+        reader = TableStore(spark, root)
+        assert [reader.read(s).count() for s in specs] == before
+        raise RuntimeError("stopped inside the batch")
+
+    monkeypatch.setattr(upsert, "build_songplays", stopped)
+    with pytest.raises(RuntimeError, match="inside the batch"):
+        incremental.merge_batch(store, records, events)
+    assert [store.read(s).count() for s in specs] == before
+    monkeypatch.setattr(upsert, "build_songplays", build)
+    merged = incremental.merge_batch(store, records, events)
+    assert any(f.endswith("play_fact.parquet") for f in merged.inputFiles())
+    ok, msg = compare(merged, small, incremental.INCREMENTAL_BATCH_MERGE_SQL)
+    assert ok, msg
+
+
 def test_keyed_lookup_reads_one_bucket(spark, small):
     path = work_path(spark, "keyed")
     serving.store_table("song_in_session", serving.serving_song_in_session(spark, small), path, buckets=16)
@@ -114,13 +157,15 @@ def test_reset_and_register_star_tables(spark, small):
     root = work_path(spark, "register")
     store = upsert.load_keyed_star_into(spark, small, root)
     specs = [SONGS, ARTISTS, USERS, TIME, SONGPLAYS]
-    store.register("star_check", specs)
+    store.register("star_check")
     n = spark.sql("SELECT count(*) AS n FROM star_check.songplays").first().n
     assert n == store.read(SONGPLAYS).count() > 0
     first = keyed.preview(spark.table("star_check.songplays"), ["songplay_id"], 3)
     assert [r.songplay_id for r in first.collect()] == [0, 1, 2]
     store.reset(specs)
     assert all(store.read(s).count() == 0 for s in specs)
+    assert all(spark.table(f"star_check.{s.name}").schema.simpleString() == s.schema.simpleString() for s in specs)
+    assert spark.table("star_check.songplays").count() == 0
 
 
 def test_constraint_check_can_fail_the_load(spark, small):
