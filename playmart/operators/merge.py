@@ -22,7 +22,7 @@ def new_keys(batch: DataFrame, target: DataFrame, key: list[str], null_safe: tup
     Columns listed in ``null_safe`` compare with ``<=>``; the others with
     ``=``, so a null there matches nothing and the row is kept.
     """
-    t = target.select(*[F.col(k).alias(f"_t_{k}") for k in key]).distinct()
+    t = target.select(*[F.col(k).alias(f"_t_{k}") for k in key])
     cond: Column = reduce(
         lambda a, b: a & b,
         [
@@ -90,11 +90,6 @@ def upsert_last_wins(
     return last_by_order(both, key, ["_src", *order], values)
 
 
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows distinct in every listed column (nulls equal), not one row per key."""
-    return df.select(*cols).distinct()
-
-
 def constraint_report(tables: dict[str, DataFrame], primary_keys: dict[str, tuple[str, ...]],
                       not_null: dict[str, tuple[str, ...]]) -> DataFrame:
     """One row per (table_name, constraint) with its violation count.

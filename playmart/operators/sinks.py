@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned dataset.
 
-    Spark's overwrite removes the previous files before any new file is
-    committed, and the output committer publishes the new files only when
-    the job commits, so a reader sees old rows or new rows, never a mix.
+    Spark removes the previous files before it writes, so readers find the dataset
+    empty meanwhile and a failed job leaves it so.  Where that matters, use a
+    ``TableStore``, which publishes new contents when they are complete.
     """
     df.write.mode("overwrite").parquet(path)
 
 
+def spread_by_hash(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows dealt by a hash of ``cols``, for datasets of very many small directories.
+
+    A rebalance joins small partitions by their bytes, which would leave all these
+    directories to one writer.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+
+
 def write_partitioned(df: DataFrame, path: str, cols: list[str], distribute: bool = True) -> None:
     """Replace a whole dataset laid out in directories by ``cols``.
 
@@ -34,10 +44,14 @@ def write_partitioned(df: DataFrame, path: str, cols: list[str], distribute: boo
     )
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType, never_null: tuple[str, ...] = ()) -> DataFrame:
     """Read a dataset back with its declared schema, so partition values such as
-    ``'007'`` keep their text and type instead of being inferred as numbers."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    ``'007'`` keep their text and type instead of being inferred as numbers.
+
+    Directories cannot tell an empty text from null; partition columns listed in
+    ``never_null`` give the empty text."""
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in never_null else c for c in schema.fieldNames()])
 
 
 CSV_WRITE_OPTIONS = {
@@ -60,8 +74,6 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
 
 def read_csv_text(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
     """Read quoted CSV back as text columns; an empty field is the empty string."""
-    from pyspark.sql import functions as F
-
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in cols])
     df = (
         spark.read.schema(schema)

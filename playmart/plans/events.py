@@ -17,7 +17,7 @@ from playmart.operators.sinks import read_parquet, write_partitioned
 from playmart.operators.store import TableStore
 from playmart.plans import equivalent_sql as _r
 from playmart.plans.warehouse import QUARANTINE, STAGING_EVENTS
-from playmart.schemas import CSV_FIELDS
+from playmart.schemas import CSV_FIELDS, TableSpec
 from playmart.session import ensure_utc, work_path
 from playmart.sources.staging import split_log_lines
 from playmart.tables import read_table
@@ -80,13 +80,19 @@ def cast_csv_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_csv(read_table(spark, tables_dir, "csv_events"))
 
 
+def timestamp_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The UTC calendar date of every play, from its time and not from its file's name."""
+    ensure_utc(spark)
+    plays = read_table(spark, tables_dir, "log_events").where(is_play("page"))
+    return plays.select("file_name", "line_no", epoch_ms_to_timestamp("ts").alias("start_time")).withColumn(
+        "play_date", F.to_date("start_time"))
+
+
 def stage_log_json_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the typed staging table from raw log lines and read it back."""
     ensure_utc(spark)
     store = TableStore(spark, work_path(spark, "staging"))
-    staged, quarantine = split_log_lines(read_table(spark, tables_dir, "log_lines"))
-    store.replace(STAGING_EVENTS, staged)
-    store.replace(QUARANTINE, quarantine)
+    validate_lines(store, read_table(spark, tables_dir, "log_lines"))
     return store.read(STAGING_EVENTS)
 
 
@@ -94,12 +100,24 @@ def raw_log_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataF
     """Write valid lines to staging and the rest to a quarantine; return the quarantine."""
     ensure_utc(spark)
     store = TableStore(spark, work_path(spark, "validation"))
-    staged, quarantine = split_log_lines(read_table(spark, tables_dir, "log_lines"))
-    store.replace(STAGING_EVENTS, staged)
-    store.replace(QUARANTINE, quarantine)
+    validate_lines(store, read_table(spark, tables_dir, "log_lines"))
     return store.read(QUARANTINE)
 
 
+LINE_COUNTS = TableSpec(
+    "line_counts", T.StructType([T.StructField("kind", T.StringType()), T.StructField("lines", T.LongType())]), key=("kind",),
+)
+
+
+def validate_lines(store: TableStore, lines: DataFrame) -> None:
+    """Replace staging, quarantine and the report of how many lines went to each, in one commit."""
+    staged, quarantine = split_log_lines(lines)
+    with store.commit():
+        store.replace(STAGING_EVENTS, staged)
+        store.replace(QUARANTINE, quarantine)
+        store.replace(LINE_COUNTS, validation_counts(store))
+
+
 def validation_counts(store: TableStore) -> DataFrame:
     """Counts of staged (valid) and quarantined lines of the last validation run."""
     valid = store.read(STAGING_EVENTS).agg(F.lit("valid").alias("kind"), F.count(F.lit(1)).alias("lines"))
@@ -128,6 +146,9 @@ def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- equivalent SQL (DuckDB, input tables as views) --------------------------------
 
 FILTER_PLAYS_SQL = "SELECT * FROM log_events WHERE page = 'NextSong'"
+TIMESTAMP_TO_DATE_SQL = f"""
+SELECT file_name, line_no, {_r.ts_ms('ts')} AS start_time, CAST({_r.ts_ms('ts')} AS DATE) AS play_date
+FROM log_events WHERE page = 'NextSong'"""
 EPOCH_MS_TIMESTAMPS_SQL = f"""
 SELECT file_name, line_no, ts, {_r.ts_ms('ts')} AS ts_ms, {_r.ts_s('ts')} AS ts_s FROM log_events"""
 CALENDAR_PARTS_SQL = f"""

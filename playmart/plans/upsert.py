@@ -172,11 +172,12 @@ def load_log_batch(store: TableStore, events: DataFrame) -> None:
 
 def _load_log_batch(store: TableStore, events: DataFrame) -> None:
     plays = keyed_plays(events)
-    recent = in_batch_times(plays)
+    starts = keyed_plays_all_users(events)
+    recent = in_batch_times(starts)
     users = upsert_columns(store.read(USERS), plays, ["user_id"], LOG_ORDER,
                            ["first_name", "last_name", "gender"], ["level"])
     store.replace(USERS, users)
-    times = new_keys(build_time(plays), store.read(TIME).where(recent), ["start_time"])
+    times = new_keys(build_time(starts), store.read(TIME).where(recent), ["start_time"])
     store.append(TIME, times.sortWithinPartitions("start_time"))
     fact = build_songplays(plays, store.read(SONGS), store.read(ARTISTS), store.next_id(SONGPLAYS, "songplay_id"),
                            store.read(SONGPLAYS).where(recent))

@@ -41,7 +41,8 @@ def _canon(v):
             return None
     except (TypeError, ValueError):
         pass
-    return v if not hasattr(v, "isoformat") else v.isoformat()
+    # DuckDB's frames hold dates as midnights.
+    return v if not hasattr(v, "isoformat") else pd.Timestamp(v).isoformat()
 
 
 def rows(frame: pd.DataFrame) -> Counter:
