@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from playmart.llm.bloom import key_bits, may_hold
 from playmart.llm.words import Block, blocks, seen_before
 from playmart.session import written
 from playmart.tables import read_table
@@ -199,10 +200,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the classifier rejects."""
-    marked = labels.select("doc_id").distinct()
-    described = docs.join(marked, "doc_id", "left_semi").select("doc_id", text_statistics("text").alias("statistics"))
-    model = fit(described, labels)
+    """``docs`` without the documents that the classifier rejects.
+
+    A Bloom filter of the labelled ids picks the texts to learn from, so that only their statistics are shuffled.
+    """
+    labelled = key_bits(labels.select(F.xxhash64(F.col("doc_id").cast("string")).alias("key")), labels.count())
+    marked = docs.where(may_hold(docs.sparkSession, labelled, F.xxhash64(docs["doc_id"].cast("string"))))
+    model = fit(marked.select("doc_id", text_statistics("text").alias("statistics")), labels)
     return docs.where(score_column(model, text_statistics(docs["text"])) >= ACCEPT)
 
 
