@@ -171,13 +171,18 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near copies, all columns kept."""
-    kept = written(near_groups(docs).where("class_size > 1"), "near-members").groupBy("doc_id", "text_key").agg(F.max("kept").alias("stays"))
-    kept = kept.select(F.col("doc_id").alias("member"), F.col("text_key").alias("member_key"), "stays")
+    """``docs`` with one document of each class of near copies, all columns kept.
+
+    Only documents that a Bloom filter takes for members of a class are shuffled with their texts.
+    """
+    members = near_groups(docs).where("class_size > 1").groupBy(F.col("doc_id").alias("member"), F.col("text_key").alias("member_key"))
+    members = written(members.agg(F.max("kept").alias("stays")), "near-members")
+    bits = key_bits(members.select(F.col("member_key").alias("key")), members.count())
     rows = docs.select(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
-    found = rows.join(kept, F.col("id").eqNullSafe(F.col("member")) & (F.col("key") == F.col("member_key")), "left")
-    alone = found.where("stays is null").select("document.*")
+    rows = rows.withColumn("shuffled", may_hold(docs.sparkSession, bits, F.col("key")))
+    found = rows.where("shuffled").join(members, F.col("id").eqNullSafe(F.col("member")) & (F.col("key") == F.col("member_key")), "left")
     firsts = found.where("stays").groupBy("id", "key").agg(F.first("document").alias("document"))
+    alone = rows.where("not shuffled").select("document.*").unionByName(found.where("stays is null").select("document.*"))
     return alone.unionByName(firsts.select("document.*"))
 
 
