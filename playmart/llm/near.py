@@ -11,6 +11,11 @@ coordinate with a probability equal to their weighted Jaccard similarity.
 Signatures are cut into bands.  Texts that agree in a band are linked to the
 smallest and largest text of the band, never all to all; each link is then checked
 against the exact similarity, and linked texts form a class.
+
+Where a band still holds several classes, as in a family of texts that share a template,
+its texts are compared by a prefix filter that misses no pair.  Two texts that are alike
+enough share one of their rarest runs of words, and how many of these must be looked at
+depends on both lengths; so a template that alone does not make texts alike is left out.
 """
 
 from __future__ import annotations
@@ -31,6 +36,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_DARTS = 32, 8
 DARTS = BANDS * BAND_DARTS
+#: Sizes of weighted sets, each level up to 2% above the one before.
+LEVELS = np.unique(np.ceil(1.02 ** np.arange(1600)).astype(np.int64))
+#: Runs of words are counted by the first bits of their hash to tell rare ones.
+COUNTED_BITS = 22
 
 
 def weight_units(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -97,22 +106,16 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(sketch, schema)
 
 
-def similar_links(sketched: DataFrame) -> DataFrame:
-    """Links (a, b) between different weighted sets whose weighted Jaccard similarity reaches ``SIMILARITY``."""
-    banded = sketched.where("shingles is not null").select("shingles", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("shingles").alias("low"), F.max("shingles").alias("high")).where("low < high")
-    pairs = (
-        banded.join(hubs, "band")
-        .select("shingles", F.explode(F.array("low", "high")).alias("hub"))
-        .where("shingles <> hub")
-        .select(F.least("shingles", "hub").alias("a"), F.greatest("shingles", "hub").alias("b"))
-        .distinct()
-    )
-    pairs = written(pairs, "near-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct()
-    ends = key_bits(ends.select(F.col("shingles").alias("key")), ends.count())
+def units_of(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(shingles, units) of at least the weighted sets in ``nodes``, each once."""
+    bits = key_bits(nodes.select(F.col("shingles").alias("key")), nodes.count())
     units = sketched.select("shingles", "units").where("shingles is not null")
-    units = units.where(may_hold(units.sparkSession, ends, F.col("shingles"))).dropDuplicates(["shingles"])
+    return units.where(may_hold(units.sparkSession, bits, F.col("shingles"))).dropDuplicates(["shingles"])
+
+
+def similar_links(sketched: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (a, b) of weighted sets whose weighted Jaccard similarity reaches ``SIMILARITY``."""
+    units = units_of(sketched, pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct())
     both = pairs.join(units.toDF("a", "units_a"), "a").join(units.toDF("b", "units_b"), "b")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +134,80 @@ def similar_links(sketched: DataFrame) -> DataFrame:
     return both.select("a", "b", "units_a", "units_b").mapInArrow(check, "a long, b long")
 
 
+def band_members(sketched: DataFrame) -> DataFrame:
+    """(band, shingles, low, high, size) for the bands in which different weighted sets agree."""
+    banded = sketched.where("shingles is not null").select("shingles", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("shingles").alias("low"), F.max("shingles").alias("high"), F.count("*").alias("size"))
+    return banded.join(hubs.where("low < high"), "band")
+
+
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Each weighted set of a band with the smallest and the largest one."""
+    linked = members.select("shingles", F.explode(F.array("low", "high")).alias("hub")).where("shingles <> hub")
+    return linked.select(F.least("shingles", "hub").alias("a"), F.greatest("shingles", "hub").alias("b")).distinct()
+
+
+def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(shingles, root) of the weighted sets in bands that hold several classes and pairs not yet compared."""
+    # Up to three sets of a band have all been compared with each other.
+    crowded = members.where("size > 3").select("band", "shingles").join(roots.withColumnRenamed("node", "shingles"), "shingles", "left")
+    crowded = crowded.withColumn("root", F.coalesce("root", "shingles"))
+    mixed = crowded.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("band")
+    return crowded.join(mixed, "band", "left_semi").select("shingles", "root").distinct()
+
+
+def prefix_lengths(size: int) -> list[tuple[int, int]]:
+    """For each level of sizes that similar sets can have: how many of the rarest units hold one in common with any such set."""
+    least, most = int(np.ceil(SIMILARITY * size - 1e-6)), int(size / SIMILARITY + 1e-6)
+    first, last = np.searchsorted(LEVELS, [least, most], side="right") - 1
+    share = SIMILARITY / (1 + SIMILARITY)
+    return [(k, size + 1 - int(np.ceil(share * (size + max(least, int(LEVELS[k]))) - 1e-6))) for k in range(first, last + 1)]
+
+
+def prefix_pairs(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` with different roots, among them all whose similarity reaches ``SIMILARITY``."""
+    units = written(units_of(sketched, nodes).join(nodes, "shingles"), "near-unsettled")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            held = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32)
+            at, n = np.unique(held >> np.uint32(32 - COUNTED_BITS), return_counts=True)
+            total[at] += n
+        at = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(at), pa.array(total[at])], ["place", "n"])
+
+    counts = units.select("units").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(1 << COUNTED_BITS, np.int64)
+    often[counts.column("place").to_numpy()] = counts.column("n").to_numpy()
+    shared = units.sparkSession.sparkContext.broadcast(often)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def filed(keys: list[np.ndarray], batch: pa.RecordBatch, end: int) -> pa.RecordBatch:
+            rows = pa.array(np.repeat(np.arange(end - len(keys), end), [len(x) for x in keys]))
+            return pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), batch.column("shingles").take(rows), batch.column("root").take(rows)], ["key", "shingles", "root"])
+
+        for batch in batches:
+            held, size = [], 0
+            for row, value in enumerate(batch.column("units")):
+                x = np.frombuffer(value.as_py(), np.uint32)
+                x = x[np.lexsort((x, shared.value[x >> np.uint32(32 - COUNTED_BITS)]))].astype(np.uint64)
+                own = int(np.searchsorted(LEVELS, len(x), side="right")) - 1
+                held.append(np.concatenate([mix(x[:n] << np.uint64(32) | np.uint64(min(own, k) << 16 | max(own, k))) for k, n in prefix_lengths(len(x))]))
+                size += len(held[-1])
+                if size > 200_000:
+                    yield filed(held, batch, row + 1)
+                    held, size = [], 0
+            if held:
+                yield filed(held, batch, batch.num_rows)
+
+    filed = written(units.select("shingles", "root", "units").mapInArrow(file, "key long, shingles long, root long"), "near-prefixes")
+    mixed = filed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
+    filed = filed.join(mixed, "key", "left_semi")
+    left, right = filed.toDF("key", "a", "root_a"), filed.toDF("key", "b", "root_b")
+    return left.join(right, "key").where("a < b and root_a <> root_b").select("a", "b").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node with a link: all nodes that links connect share the smallest node as root.
 
@@ -149,6 +226,17 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def near_classes(sketched: DataFrame) -> DataFrame:
+    """(node, root) for every weighted set that has near copies: those of one class share a root."""
+    members = written(band_members(sketched), "near-bands")
+    links = written(similar_links(sketched, written(hub_pairs(members), "near-pairs")), "near-links")
+    roots = components(links)
+    rest = written(unsettled(members, roots), "near-unsettled")
+    if rest.isEmpty():
+        return roots
+    return components(links.unionByName(similar_links(sketched, written(prefix_pairs(sketched, rest), "near-pairs"))))
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """One row per document: the class of near copies it belongs to.
 
@@ -157,7 +245,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     rows are members of one class.  An empty table gives no rows.
     """
     sketched = written(sketches(docs), "near-sketches")
-    roots = components(similar_links(sketched))
+    roots = near_classes(sketched)
     rows = sketched.select("doc_id", "text_key", "shingles", F.monotonically_increasing_id().alias("row"))
     rows = rows.join(roots, rows["shingles"] == roots["node"], "left").withColumn("class", F.coalesce("root", "shingles"))
     rows = written(rows.select("doc_id", "text_key", "row", "class"), "near-classes")

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from playmart.llm import near
 from playmart.llm.words import Block
@@ -46,6 +47,24 @@ def test_classes_match_brute_force(make, odd_rows):
     assert {frozenset(g) for g in found.values()} == classes(rows)
 
 
+def test_near_copies_within_a_family_of_one_template(make):
+    template = prose(1, 200)
+    rows = [(i, f"{template} {prose(10_000 + i, 43 if i < 600 else 18)}", "s") for i in range(605)]
+    assert similarity(rows[0][1], rows[1][1]) < similarity(rows[0][1], rows[600][1]) < 0.78
+    assert 0.82 < similarity(rows[600][1], rows[601][1]) < 0.86
+    found = {r.doc_id: r.class_id for r in near.near_groups(make(rows)).collect()}
+    assert found == {i: min(i, 600) for i in range(605)}
+
+
+@pytest.mark.parametrize("size", [1, 4, 9, 57, 1000])
+def test_prefixes_reach_every_similar_size(size):
+    for other in range(1, 2 * size + 2):
+        if min(size, other) >= near.SIMILARITY * max(size, other):
+            common = next(c for c in range(size + 1) if c >= near.SIMILARITY * (size + other - c))
+            level = np.searchsorted(near.LEVELS, other, side="right") - 1
+            assert dict(near.prefix_lengths(size))[level] >= size - common + 1
+
+
 def test_signatures_estimate_weighted_similarity():
     text = prose(7, 400) + " the same words again" * 40
     other = edited(text, 60, 3)
