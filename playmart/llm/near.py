@@ -34,7 +34,7 @@ from playmart.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_DARTS = 32, 8
+BANDS, BAND_DARTS = 44, 8
 DARTS = BANDS * BAND_DARTS
 #: Sizes of weighted sets, each level up to 2% above the one before.
 LEVELS = np.unique(np.ceil(1.02 ** np.arange(1600)).astype(np.int64))
