@@ -1,7 +1,6 @@
 """Removing lines that repeat across the corpus.
 
-Lines of at least ``LEAST_WORDS`` words are normalised (blanks ignored, A-Z in lower
-case) and hashed.  Digests are grouped over all documents; the earliest occurrence, by
+Lines that hold a word are normalised (blanks ignored, A-Z in lower case) and hashed.  Digests are grouped over all documents; the earliest occurrence, by
 doc_id and position, stays and every later one is cut out.  What is left keeps its
 offsets in the original text.
 """
@@ -21,11 +20,9 @@ from playmart.llm.words import blocks, mix, powers
 from playmart.session import written
 from playmart.tables import read_table
 
-LEAST_WORDS = 5
-
 
 def line_digests(docs: DataFrame) -> DataFrame:
-    """One row per long enough line: digest, words, doc_id, key (of the row) and the line's number in its text."""
+    """One row per line that holds a word: digest, words, doc_id, key (of the row) and the line's number in its text."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,14 +33,14 @@ def line_digests(docs: DataFrame) -> DataFrame:
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(block.word_hash * ahead[: len(block.word_hash)], dtype=np.uint64)])
                 row = block.line_doc
                 number = np.arange(len(row)) - np.searchsorted(row, row)
-                long = last - first >= LEAST_WORDS
-                rows = pa.array(begin + row[long])
+                filled = last > first
+                rows = pa.array(begin + row[filled])
                 yield pa.record_batch([
-                    pa.array(mix((sums[last] - sums[first]) * back[first])[long].view(np.int64)),
-                    pa.array((last - first)[long].astype(np.int32)),
+                    pa.array(mix((sums[last] - sums[first]) * back[first])[filled].view(np.int64)),
+                    pa.array((last - first)[filled].astype(np.int32)),
                     batch.column("doc_id").take(rows),
                     batch.column("key").take(rows),
-                    pa.array(number[long].astype(np.int32)),
+                    pa.array(number[filled].astype(np.int32)),
                 ], ["digest", "words", "doc_id", "key", "line"])
 
     return docs.select("doc_id", "key", "text").mapInArrow(digest, "digest long, words int, doc_id long, key long, line int")

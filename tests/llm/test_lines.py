@@ -10,7 +10,7 @@ def brute(rows):
         kept = []
         for line in (text or "").split("\n"):
             words = tuple(line.encode().lower().split())
-            if len(words) < lines.LEAST_WORDS or words not in seen:
+            if not words or words not in seen:
                 kept.append(line)
             seen.add(words)
         out[doc_id, "\n".join(kept)] += sum(r[:2] == (doc_id, text) for r in rows)
