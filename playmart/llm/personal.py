@@ -30,6 +30,7 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 LOOSE_EMAIL = re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{2,63}){1,4}", re.I)
+HIDDEN_AT = re.compile(r"[\[(]at[\])]", re.I)
 LOOSE_PHONE = re.compile(r"(?<![0-9A-Za-z.+(-])\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ .-][0-9]{3,5}(?![0-9A-Za-z])")
 #: Words that announce an address or a number, and words that announce another kind of number.
 CUES = re.compile(r"\b(?:e-?mail|mail|contact|write|phone|tel|telephone|call|mobile|cell|fax|dial|telefon|teléfono|téléphone|appelez|anruf)\b[^\n]{0,20}$", re.I)
@@ -82,9 +83,10 @@ def strict_spans(text: str) -> list[Span]:
 
 def loose_spans(text: str, strict: list[Span]) -> list[Span]:
     """Further candidates that touch no strict span."""
-    if not DIGIT.search(text) and "at" not in text:
+    hidden = HIDDEN_AT.search(text)
+    if not hidden and not DIGIT.search(text):
         return []
-    found = [(kind, *m.span()) for kind, pattern in (("email", LOOSE_EMAIL), ("phone", LOOSE_PHONE)) if kind == "phone" or "at]" in text or "at)" in text for m in pattern.finditer(text)]
+    found = [(kind, *m.span()) for kind, pattern in (("email", LOOSE_EMAIL), ("phone", LOOSE_PHONE)) if kind == "phone" or hidden for m in pattern.finditer(text)]
     taken = sorted((a, b) for _, a, b in strict)
     starts = [a for a, _ in taken]
     free = []

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -39,6 +40,11 @@ def test_strict_spans_match_plain_patterns(text):
     assert sorted(personal.strict_spans(text)) == plain(text)
 
 
+@pytest.mark.parametrize("address", ["ann.lee [at] example [dot] com", "ann.lee [AT] example [DOT] com", "ann.lee (At) example.com"])
+def test_spelled_out_addresses_are_candidates_in_any_case(address):
+    assert personal.loose_spans(f"Write to {address}", []) == [("email", 9, 9 + len(address))]
+
+
 def test_documents(make, odd_rows):
     rows = [*odd_rows, (20, "9" * 60_000 + "@" + "a" * 60_000, "s")]
     rows += [(100 + i, f"{prose(i, 20)} call +1 (389) 555-{1000 + i} or mail ab.{i}@mail.example.com {prose(i + 7, 9)}", "s") for i in range(150)]
