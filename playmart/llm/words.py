@@ -58,18 +58,26 @@ def seen_before(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.nd
     return earlier, total
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, one range after another."""
+    return np.arange(int(lengths.sum())) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 class Block:
-    """The bytes of several texts, joined by line breaks, with their words and lines."""
+    """The bytes of several texts, joined by line breaks, with their words and lines.
+
+    ``blanks`` tells for each byte value whether it parts words; the line break must.
+    """
 
-    def __init__(self, texts: list[bytes]):
-        self.size = len(texts)
+    def __init__(self, texts: list[bytes], blanks: np.ndarray = BLANKS):
+        self.size, self.blanks = len(texts), blanks
         self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         self.lengths = np.array([len(x) for x in texts], np.int64)
         self.begins = np.cumsum(self.lengths + 1) - self.lengths - 1
 
     @cached_property
     def blank(self) -> np.ndarray:
-        return BLANKS[self.data]
+        return self.blanks[self.data]
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
@@ -132,15 +140,15 @@ class Block:
         return first, mix(out)
 
 
-def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, Block]]:
+def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, blanks: np.ndarray = BLANKS) -> Iterator[tuple[int, Block]]:
     """Whole texts in blocks of about ``limit`` bytes, with the first one's row; null counts as empty."""
     begin, size, held = 0, 0, []
     for i, text in enumerate(texts.cast(pa.large_binary())):
         x = text.as_py() or b""
         if held and size + len(x) > limit:
-            yield begin, Block(held)
+            yield begin, Block(held, blanks)
             begin, size, held = i, 0, []
         held.append(x)
         size += len(x)
     if held:
-        yield begin, Block(held)
+        yield begin, Block(held, blanks)
