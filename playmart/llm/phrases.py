@@ -7,18 +7,20 @@ partition by one word, going on to the next word only among the equal ones.  The
 equal partition is the number of times its phrase occurs, and a partition too small to hold
 a frequent phrase is left unsorted.
 
-Most pairs of words are rare.  A first pass counts pairs in a table of hash cells, where a
-cell can only count too much; suffixes end where the next pair is rare for certain, so few
-of them travel.  The table's size has a limit, and beyond that more suffixes travel.
+Most pairs of words are rare.  So pairs, then runs of three words, are first counted in a
+table of hash cells, where a cell can only count too much; suffixes end where what follows
+is rare for certain, so few of them travel.  The table's size has a limit, and beyond that more suffixes travel.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ BREAKS = ENDS | np.isin(np.arange(256), list(b" \t"))
 #: Cells of the table of pairs: about one for every so many bytes of text, up to a limit (128 MB of bits to broadcast).
 BYTES_PER_CELL, LEAST_CELLS, MOST_CELLS = 8, 1 << 20, 1 << 30
 CHUNK = 1 << 20
+#: Counts that a task holds before it passes them on.
+TALLY_ROWS = 1 << 17
 #: Suffixes sorted at a time, more only if they share their leading words.
 SORTED_ROWS = 1 << 18
 #: Phrases of one language are ranked in this many parts before they meet.
@@ -54,28 +58,47 @@ def language_blocks(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray,
         yield block, block.word_hash, joined, code[begin + block.word_doc], names
 
 
-def cell_keys(words: np.ndarray, joined: np.ndarray, lang: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word in its language, and of each word with the next one (0 where there is none)."""
+def cell_keys(words: np.ndarray, joined: np.ndarray, lang: np.ndarray, names: list[str]) -> list[np.ndarray]:
+    """A hash of each word in its language, of each word with the next one, and with the next two."""
     own = Block([x.encode() for x in names])
-    salts = own.hashes(own.begins, own.begins + own.lengths)
-    single = mix(words + salts[lang])
-    pairs = np.zeros(len(words), np.uint64)
-    pairs[:-1] = mix(single[:-1] * STEP + words[1:])
-    return single, np.where(joined, pairs, np.uint64(0))
+    keys = [mix(words + own.hashes(own.begins, own.begins + own.lengths)[lang])]
+    for k in (1, 2):
+        keys.append(np.zeros(len(words), np.uint64))
+        keys[k][:-k] = mix(keys[k - 1][:-k] * STEP + words[k:])
+    return keys
 
 
-def frequent_cells(docs: DataFrame, n_cells: int, least: int) -> bytes:
-    """A bit map of the cells in which words or pairs of words fall ``least`` times (127 at most) or more."""
+class Cells:
+    """A bit map of hash cells, looked up by the low bits of a key."""
+
+    def __init__(self, bits: bytes):
+        self.bits = np.frombuffer(bits, np.uint8)
+
+    def hold(self, keys: np.ndarray) -> np.ndarray:
+        at = (keys & np.uint64(8 * len(self.bits) - 1)).astype(np.int64)
+        return (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_cells(docs: DataFrame, n_cells: int, least: int, pairs: Broadcast | None = None) -> Broadcast:
+    """A bit map of the cells in which words and pairs of words fall ``least`` times (127 at most) or more.
+
+    Given that of the ``pairs``, the bit map of runs of three words made of frequent pairs.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words, joined, lang, names in language_blocks(batch):
-                single, pairs = cell_keys(words, joined, lang, names)
-                at, n = np.unique(np.concatenate([single, pairs[joined]]) & np.uint64(n_cells - 1), return_counts=True)
+                one, two, three = cell_keys(words, joined, lang, names)
+                if pairs is None:
+                    keys = np.concatenate([one, two[joined]])
+                else:
+                    often = joined & Cells(pairs.value).hold(two)
+                    keys = three[:-1][often[:-1] & often[1:]]
+                at, n = np.unique(keys & np.uint64(n_cells - 1), return_counts=True)
                 cuts = np.flatnonzero(np.diff((at // np.uint64(CHUNK)).astype(np.int64), prepend=-1))
-                places = np.split((at % np.uint64(CHUNK)).astype(np.uint32), cuts[1:])
-                counts = np.split(np.minimum(n, least).astype(np.uint8), cuts[1:])
                 if len(cuts):
+                    places = np.split((at % np.uint64(CHUNK)).astype(np.uint32), cuts[1:])
+                    counts = np.split(np.minimum(n, least).astype(np.uint8), cuts[1:])
                     yield pa.record_batch([
                         pa.array((at[cuts] // np.uint64(CHUNK)).astype(np.int64)),
                         pa.array([x.tobytes() for x in places], pa.binary()), pa.array([x.tobytes() for x in counts], pa.binary()),
@@ -84,57 +107,96 @@ def frequent_cells(docs: DataFrame, n_cells: int, least: int) -> bytes:
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
-            for chunk, places, counts in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                total, at = held.setdefault(chunk, np.zeros(CHUNK, np.uint8)), np.frombuffer(places, np.uint32)
-                total[at] = np.minimum(total[at] + np.frombuffer(counts, np.uint8), least)
+            for chunk, places, counts in zip(*batch.columns, strict=True):
+                total, at = held.setdefault(chunk.as_py(), np.zeros(CHUNK, np.uint8)), np.frombuffer(places.as_buffer(), np.uint32)
+                total[at] = np.minimum(total[at] + np.frombuffer(counts.as_buffer(), np.uint8), least)
         for chunk, total in held.items():
             yield pa.record_batch([pa.array([chunk], pa.int64()), pa.array([np.packbits(total >= least).tobytes()], pa.binary())], ["chunk", "bits"])
 
     counted = docs.mapInArrow(count, "chunk long, places binary, counts binary").repartition(max(1, n_cells // CHUNK), "chunk")
     chunks = {row.chunk: bytes(row.bits) for row in counted.mapInArrow(combine, "chunk long, bits binary").collect()}
-    return b"".join(chunks.get(i, bytes(CHUNK // 8)) for i in range(n_cells // CHUNK))
+    return docs.sparkSession.sparkContext.broadcast(b"".join(chunks.get(i, bytes(CHUNK // 8)) for i in range(n_cells // CHUNK)))
+
 
+class Tally:
+    """Counts by key, with the columns of the first row of each; equal keys are merged whenever many rows are held."""
 
-def suffixes(docs: DataFrame, cells: bytes) -> DataFrame:
-    """Counts by block of texts, three kinds of rows: all words of a language (no w0), a word (with its text), a suffix of two words or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(cells)
+    def __init__(self, most: int = TALLY_ROWS):
+        self.most, self.merged, self.held, self.size = most, 0, [], 0
 
-    def frequent(keys: np.ndarray) -> np.ndarray:
-        bits = np.frombuffer(shared.value, np.uint8)
-        at = (keys & np.uint64(8 * len(bits) - 1)).astype(np.int64)
-        return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+    def add(self, key: np.ndarray, times: np.ndarray, *columns: np.ndarray) -> None:
+        self.held.append((key, times, *columns))
+        self.size += len(key)
+
+    def full(self) -> bool:
+        """Whether there are too many rows even after merging."""
+        if self.size - self.merged > self.most:
+            self.merge()
+        return self.merged > self.most
+
+    def merge(self) -> None:
+        key, times, *columns = (np.concatenate(x) for x in zip(*self.held, strict=True))
+        key, first, number = np.unique(key, return_index=True, return_inverse=True)
+        total = np.zeros(len(key), np.int64)
+        np.add.at(total, number, times)
+        self.held, self.size, self.merged = [(key, total, *(x[first] for x in columns))], len(key), len(key)
+
+    def take(self) -> tuple[np.ndarray, ...]:
+        """All counts and their columns, which are no longer held."""
+        self.merge()
+        (_, *rows), self.held, self.size, self.merged = self.held[0], [], 0, 0
+        return tuple(rows)
+
+
+def suffixes(docs: DataFrame, pairs: Broadcast, triples: Broadcast) -> DataFrame:
+    """Counts by task, three kinds of rows: all words of a language (no w0), a word (with its text), a suffix of two words or more."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(names: list[str], lang: np.ndarray, words: list[np.ndarray], held: np.ndarray, times: np.ndarray, texts: list[bytes] | None) -> pa.RecordBatch:
-            columns = [pa.array(w.view(np.int64), mask=held <= k) for k, w in enumerate(words)]
-            columns += [pa.nulls(len(lang), pa.int64())] * (LONGEST - len(words))
+        def rows(times: np.ndarray, lang: np.ndarray, words: np.ndarray, length: np.ndarray, texts: np.ndarray | None = None) -> pa.RecordBatch:
+            columns = [pa.array(words[:, k].view(np.int64), mask=length <= k) for k in range(LONGEST)]
             texts = pa.nulls(len(lang), pa.string()) if texts is None else pa.array(texts, pa.binary()).cast(pa.string())
-            return pa.record_batch([pa.array(names, pa.string()).take(pa.array(lang)), *columns, texts, pa.array(times)], ["lang", *WORDS, "word", "times"])
+            return pa.record_batch([pa.array(lang, pa.string()), *columns, texts, pa.array(times)], ["lang", *WORDS, "word", "times"])
+
+        def word_rows() -> pa.RecordBatch:
+            times, lang, words, texts = single.take()
+            return rows(times, lang, np.repeat(words[:, None], LONGEST, axis=1), np.ones(len(times)), texts)
 
+        often, often3, totals, single, longer = Cells(pairs.value), Cells(triples.value), Counter(), Tally(), Tally()
         for batch in batches:
             for block, words, joined, lang, names in language_blocks(batch):
-                total = np.bincount(lang, minlength=len(names))
-                yield rows(names, np.arange(len(names)), [], total, total, None)
+                for k, n in enumerate(np.bincount(lang, minlength=len(names)).tolist()):
+                    totals[names[k]] += n
                 if not len(words):
                     continue
-                single, pairs = cell_keys(words, joined, lang, names)
-                _, first, times = np.unique(single, return_index=True, return_counts=True)
-                often = frequent(single[first])
-                first, times = first[often], times[often]
-                starts, ends = block.words
-                raw = block.data.tobytes()
-                yield rows(names, lang[first], [words[first]], times, times, [raw[a:b] for a, b in zip(starts[first], ends[first], strict=True)])
-                goes_on = joined & frequent(pairs)
-                begin = np.flatnonzero(goes_on)
-                length, whole = np.ones(len(begin), np.int64), single[begin]
-                for k in range(1, LONGEST):
+                one, two, three = cell_keys(words, joined, lang, names)
+                named = np.array(names, object)
+                keys, first, times = np.unique(one, return_index=True, return_counts=True)
+                held = often.hold(keys)
+                first, raw = first[held], block.data.tobytes()
+                texts = np.array([raw[a:b] for a, b in zip(*(x[first] for x in block.words), strict=True)], object)
+                single.add(keys[held], times[held], named[lang[first]], words[first], texts)
+                pair = joined & often.hold(two)
+                triple = np.zeros(len(pair), bool)
+                triple[:-1] = pair[:-1] & pair[1:] & often3.hold(three[:-1])
+                begin = np.flatnonzero(pair)
+                length, whole = np.full(len(begin), 2), two[begin]
+                for k in range(2, LONGEST):
                     more = length == k
-                    more[more] = goes_on[begin[more] + k - 1]
+                    more[more] = triple[begin[more] + k - 2]
                     length += more
                     whole[more] = mix(whole[more] * STEP + words[begin[more] + k])
-                _, first, times = np.unique(whole, return_index=True, return_counts=True)
-                at, length = begin[first], length[first]
-                yield rows(names, lang[at], [words[np.minimum(at + k, len(words) - 1)] for k in range(LONGEST)], length, times, None)
+                keys, first, times = np.unique(whole, return_index=True, return_counts=True)
+                at = begin[first]
+                longer.add(keys, times, named[lang[at]], words[np.minimum(at[:, None] + np.arange(LONGEST), len(words) - 1)], length[first])
+                if single.full():
+                    yield word_rows()
+                if longer.full():
+                    yield rows(*longer.take())
+        if single.held:
+            yield word_rows()
+        if longer.held:
+            yield rows(*longer.take())
+        yield rows(np.array(list(totals.values()), np.int64), np.array(list(totals), object), np.zeros((len(totals), LONGEST), np.uint64), np.zeros(len(totals)))
 
     return docs.mapInArrow(cut, ", ".join(["lang string", *(f"{w} long" for w in WORDS), "word string", "times long"]))
 
@@ -215,7 +277,8 @@ def collocations(docs: DataFrame, least: int = LEAST, most: int = MOST_LISTED) -
     n_cells = LEAST_CELLS
     while n_cells < min(MOST_CELLS, size // BYTES_PER_CELL):
         n_cells *= 2
-    rows = written(suffixes(docs, frequent_cells(docs, n_cells, min(least, 127))), "suffixes")
+    frequent = frequent_cells(docs, n_cells, min(least, 127))
+    rows = written(suffixes(docs, frequent, frequent_cells(docs, n_cells, min(least, 127), frequent)), "suffixes")
     totals = rows.where("w0 is null").groupBy("lang").agg(F.sum("times").alias("n"))
     words = rows.where("word is not null").groupBy("lang", F.array("w0").alias("words")).agg(F.sum("times").alias("f"), F.first("word").alias("word"))
     words = written(words.where(F.col("f") >= least), "frequent-words")

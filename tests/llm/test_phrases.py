@@ -49,6 +49,7 @@ def test_crowded_cells_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(phrases, "CHUNK", 8)
     monkeypatch.setattr(phrases, "MOST_CELLS", 8)
     monkeypatch.setattr(phrases, "SORTED_ROWS", 5)
+    monkeypatch.setattr(phrases.Tally.__init__, "__defaults__", (9,))
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert sorted(tuple(r) for r in phrases.collocations(docs, 10).collect()) == expected(rows, 10, 2000)
 
