@@ -37,7 +37,7 @@ BREAKS = ENDS | np.isin(np.arange(256), list(b" \t"))
 BYTES_PER_CELL, LEAST_CELLS, MOST_CELLS = 8, 1 << 20, 1 << 30
 CHUNK = 1 << 20
 #: Counts that a task holds before it passes them on.
-TALLY_ROWS = 1 << 17
+TALLY_ROWS = 1 << 19
 #: Suffixes sorted at a time, more only if they share their leading words.
 SORTED_ROWS = 1 << 18
 #: Phrases of one language are ranked in this many parts before they meet.
