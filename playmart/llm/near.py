@@ -8,9 +8,9 @@ earliest dart of each coordinate.  Darts are thrown only until all coordinates a
 hit, so long texts need no more darts than short ones.  Two texts agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
-Signatures are cut into bands.  Texts that agree in a band are linked to the
-smallest and largest text of the band, never all to all; each link is then checked
-against the exact similarity, and linked texts form a class.
+Signatures are cut into bands.  Texts that agree in a band are linked to its most
+central text, never all to all; each link is then checked against the exact similarity,
+and linked texts form a class.
 
 Where a band still holds several classes, as in a family of texts that share a template,
 its texts are compared by a prefix filter that misses no pair.  Two texts that are alike
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.bloom import key_bits, may_hold
+from playmart.llm.linking import central_pairs, components, mixed_members
 from playmart.llm.words import STEP, Block, blocks, mix, seen_before
 from playmart.session import written
 from playmart.tables import read_table
@@ -135,25 +136,8 @@ def similar_links(sketched: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def band_members(sketched: DataFrame) -> DataFrame:
-    """(band, shingles, low, high, size) for the bands in which different weighted sets agree."""
-    banded = sketched.where("shingles is not null").select("shingles", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("shingles").alias("low"), F.max("shingles").alias("high"), F.count("*").alias("size"))
-    return banded.join(hubs.where("low < high"), "band")
-
-
-def hub_pairs(members: DataFrame) -> DataFrame:
-    """Each weighted set of a band with the smallest and the largest one."""
-    linked = members.select("shingles", F.explode(F.array("low", "high")).alias("hub")).where("shingles <> hub")
-    return linked.select(F.least("shingles", "hub").alias("a"), F.greatest("shingles", "hub").alias("b")).distinct()
-
-
-def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """(shingles, root) of the weighted sets in bands that hold several classes and pairs not yet compared."""
-    # Up to three sets of a band have all been compared with each other.
-    crowded = members.where("size > 3").select("band", "shingles").join(roots.withColumnRenamed("node", "shingles"), "shingles", "left")
-    crowded = crowded.withColumn("root", F.coalesce("root", "shingles"))
-    mixed = crowded.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("band")
-    return crowded.join(mixed, "band", "left_semi").select("shingles", "root").distinct()
+    """(key, node): the bands and the weighted sets that have them."""
+    return sketched.where("shingles is not null").select(F.explode("bands").alias("key"), F.col("shingles").alias("node")).distinct()
 
 
 def prefix_lengths(size: int) -> list[tuple[int, int]]:
@@ -208,30 +192,12 @@ def prefix_pairs(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
     return left.join(right, "key").where("a < b and root_a <> root_b").select("a", "b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node with a link: all nodes that links connect share the smallest node as root.
-
-    Each step points nodes to the smallest root among their neighbours and then to that root's own root, so the
-    number of steps grows with the logarithm of the longest chain.  Every step is a written table.
-    """
-    both = written(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "near-links")
-    roots = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")), "near-roots")
-    while True:
-        lowest = both.join(roots, both["b"] == roots["node"]).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near_root"))
-        moved = roots.join(lowest, "node").select("node", F.col("root").alias("old"), F.least("root", "near_root").alias("next"))
-        jumps = roots.select(F.col("node").alias("next"), F.col("root").alias("next_root"))
-        step = written(moved.join(jumps, "next", "left").select("node", "old", F.least("next", "next_root").alias("root")), "near-roots")
-        roots = step.select("node", "root")
-        if step.where("old <> root").isEmpty():
-            return roots
-
-
 def near_classes(sketched: DataFrame) -> DataFrame:
     """(node, root) for every weighted set that has near copies: those of one class share a root."""
     members = written(band_members(sketched), "near-bands")
-    links = written(similar_links(sketched, written(hub_pairs(members), "near-pairs")), "near-links")
+    links = written(similar_links(sketched, written(central_pairs(members), "near-pairs")), "near-links")
     roots = components(links)
-    rest = written(unsettled(members, roots), "near-unsettled")
+    rest = written(mixed_members(members, roots).withColumnRenamed("node", "shingles"), "near-unsettled")
     if rest.isEmpty():
         return roots
     return components(links.unionByName(similar_links(sketched, written(prefix_pairs(sketched, rest), "near-pairs"))))
