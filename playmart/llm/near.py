@@ -167,29 +167,32 @@ def prefix_pairs(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
     shared = units.sparkSession.sparkContext.broadcast(often)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def filed(keys: list[np.ndarray], batch: pa.RecordBatch, end: int) -> pa.RecordBatch:
+        def filed(keys: list[np.ndarray], sides: list[int], batch: pa.RecordBatch, end: int) -> pa.RecordBatch:
             rows = pa.array(np.repeat(np.arange(end - len(keys), end), [len(x) for x in keys]))
-            return pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), batch.column("shingles").take(rows), batch.column("root").take(rows)], ["key", "shingles", "root"])
+            return pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), batch.column("shingles").take(rows), batch.column("root").take(rows), pa.array(np.concatenate(sides))],
+                                   ["key", "shingles", "root", "side"])
 
         for batch in batches:
-            held, size = [], 0
+            held, sides, size = [], [], 0
             for row, value in enumerate(batch.column("units")):
                 x = np.frombuffer(value.as_py(), np.uint32)
                 x = x[np.lexsort((x, shared.value[x >> np.uint32(32 - COUNTED_BITS)]))].astype(np.uint64)
                 own = int(np.searchsorted(LEVELS, len(x), side="right")) - 1
                 held.append(np.concatenate([mix(x[:n] << np.uint64(32) | np.uint64(min(own, k) << 16 | max(own, k))) for k, n in prefix_lengths(len(x))]))
+                sides.append(np.concatenate([np.full(min(n, len(x)), np.sign(k - own)) for k, n in prefix_lengths(len(x))]))
                 size += len(held[-1])
                 if size > 200_000:
-                    yield filed(held, batch, row + 1)
-                    held, size = [], 0
+                    yield filed(held, sides, batch, row + 1)
+                    held, sides, size = [], [], 0
             if held:
-                yield filed(held, batch, batch.num_rows)
+                yield filed(held, sides, batch, batch.num_rows)
 
-    filed = written(units.select("shingles", "root", "units").mapInArrow(file, "key long, shingles long, root long"), "near-prefixes")
+    filed = written(units.select("shingles", "root", "units").mapInArrow(file, "key long, shingles long, root long, side long"), "near-prefixes")
     mixed = filed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
     filed = filed.join(mixed, "key", "left_semi")
-    left, right = filed.toDF("key", "a", "root_a"), filed.toDF("key", "b", "root_b")
-    return left.join(right, "key").where("a < b and root_a <> root_b").select("a", "b").distinct()
+    # A key stands for two levels of sizes; sets of one level meet those of the other.
+    left, right = filed.toDF("key", "a", "root_a", "side"), filed.select("key", F.col("shingles").alias("b"), F.col("root").alias("root_b"), (-F.col("side")).alias("side"))
+    return left.join(right, ["key", "side"]).where("a < b and root_a <> root_b").select("a", "b").distinct()
 
 
 def near_classes(sketched: DataFrame) -> DataFrame:
