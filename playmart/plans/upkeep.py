@@ -36,7 +36,7 @@ def reset_star(store: TableStore, database: str) -> list[tuple]:
     specs = list(PREVIEW_ORDER)
     for spec in specs:
         store.create_empty(spec)
-    store.register(database)
+    store.register(database, specs)
     before = {s.name: spark.table(f"`{database}`.`{s.name}`").count() for s in specs}
     store.reset(specs)
     report = []

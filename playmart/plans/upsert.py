@@ -16,7 +16,7 @@ from playmart.functions.time import calendar_parts, epoch_ms_to_timestamp, weekd
 from playmart.operators.ids import assign_dense_ids
 from playmart.operators.matching import attach_first_match, first_by_order, song_artist_lookup
 from playmart.operators.merge import insert_if_absent, new_keys, upsert_columns
-from playmart.operators.store import TableStore
+from playmart.operators.store import TableStore, bucket_of
 from playmart.plans import equivalent_sql as _r
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.session import ensure_utc, work_path
@@ -174,9 +174,10 @@ def _load_log_batch(store: TableStore, events: DataFrame) -> None:
     plays = keyed_plays(events)
     starts = keyed_plays_all_users(events)
     recent = in_batch_times(starts)
-    users = upsert_columns(store.read(USERS), plays, ["user_id"], LOG_ORDER,
+    touched = sorted(row.bucket for row in plays.select(bucket_of(USERS).alias("bucket")).distinct().collect())
+    users = upsert_columns(store.read(USERS, touched), plays, ["user_id"], LOG_ORDER,
                            ["first_name", "last_name", "gender"], ["level"])
-    store.replace(USERS, users)
+    store.replace_buckets(USERS, users, touched)
     times = new_keys(build_time(starts), store.read(TIME).where(recent), ["start_time"])
     store.append(TIME, times.sortWithinPartitions("start_time"))
     fact = build_songplays(plays, store.read(SONGS), store.read(ARTISTS), store.next_id(SONGPLAYS, "songplay_id"),

@@ -69,6 +69,8 @@ class TableSpec:
     key: tuple[str, ...]
     not_null: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = field(default=())
+    #: Parts by hash of the key in which the table is stored, each replaced on its own.
+    buckets: int = 1
 
     @property
     def columns(self) -> list[str]:
@@ -92,6 +94,7 @@ USERS = TableSpec(
     "users",
     _struct(("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)),
     key=("user_id",),
+    buckets=8,
 )
 SONGS = TableSpec(
     "songs",

@@ -153,11 +153,25 @@ def test_store_rewrite_is_versioned(spark):
     assert [r.level for r in store.read(USERS).collect()] == ["paid"]
 
 
+def test_a_small_batch_replaces_only_the_buckets_of_its_users(spark):
+    store = TableStore(spark, work_path(spark, "buckets"))
+    store.replace(USERS, spark.createDataFrame([(i, "a", "b", "F", "free") for i in range(200)], USERS.schema))
+    before = set(store.read(USERS).inputFiles())
+    # A made-up play of a paying user.
+    events = _events(spark, [("a.json", 0, 1000, "7", 5)]).withColumn("level", F.lit("paid"))
+    upsert.load_log_batch(store, events)
+    assert {r.user_id: r.level for r in store.read(USERS).collect()} == {i: "paid" if i == 7 else "free" for i in range(200)}
+    written = [f for f in store.read(USERS).inputFiles() if f not in before]
+    assert len(before) == USERS.buckets and len(written) == 1
+    store.register("bucket_check", [USERS])
+    assert spark.table("bucket_check.users").where("level = 'paid'").count() == 1 and spark.table("bucket_check.users").count() == 200
+
+
 def test_reset_and_register_star_tables(spark, small):
     root = work_path(spark, "register")
     store = upsert.load_keyed_star_into(spark, small, root)
     specs = [SONGS, ARTISTS, USERS, TIME, SONGPLAYS]
-    store.register("star_check")
+    store.register("star_check", specs)
     n = spark.sql("SELECT count(*) AS n FROM star_check.songplays").first().n
     assert n == store.read(SONGPLAYS).count() > 0
     first = keyed.preview(spark.table("star_check.songplays"), ["songplay_id"], 3)
