@@ -16,10 +16,9 @@ from playmart.functions.time import (
 from playmart.operators.sinks import read_parquet, write_partitioned
 from playmart.operators.store import TableStore
 from playmart.plans import equivalent_sql as _r
-from playmart.plans.warehouse import QUARANTINE, STAGING_EVENTS
+from playmart.plans.warehouse import QUARANTINE, STAGING_EVENTS, stage_lines
 from playmart.schemas import CSV_FIELDS, TableSpec
 from playmart.session import ensure_utc, work_path
-from playmart.sources.staging import split_log_lines
 from playmart.tables import read_table
 
 
@@ -111,18 +110,9 @@ LINE_COUNTS = TableSpec(
 
 def validate_lines(store: TableStore, lines: DataFrame) -> None:
     """Replace staging, quarantine and the report of how many lines went to each, in one commit."""
-    staged, quarantine = split_log_lines(lines)
     with store.commit():
-        store.replace(STAGING_EVENTS, staged)
-        store.replace(QUARANTINE, quarantine)
-        store.replace(LINE_COUNTS, validation_counts(store))
-
-
-def validation_counts(store: TableStore) -> DataFrame:
-    """Counts of staged (valid) and quarantined lines of the last validation run."""
-    valid = store.read(STAGING_EVENTS).agg(F.lit("valid").alias("kind"), F.count(F.lit(1)).alias("lines"))
-    bad = store.read(QUARANTINE).agg(F.lit("quarantined").alias("kind"), F.count(F.lit(1)).alias("lines"))
-    return valid.unionByName(bad)
+        counts = stage_lines(store, lines)
+        store.replace(LINE_COUNTS, store.spark.createDataFrame([("valid", counts["staged"]), ("quarantined", counts["quarantined"])], LINE_COUNTS.schema))
 
 
 PLAY_TIMES = T.StructType([
