@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import bound_batches
 from playmart.llm.bloom import key_bits, may_hold
 from playmart.llm.linking import central_pairs, components, mixed_members
 from playmart.llm.words import STEP, Block, blocks, mix, seen_before
@@ -213,6 +214,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     text_key, a hash of the text.  Texts without words, null ones included, are classes of their own.  Repeated
     rows are members of one class.  An empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     sketched = written(sketches(docs), "near-sketches")
     roots = near_classes(sketched)
     rows = sketched.select("doc_id", "text_key", "shingles", F.monotonically_increasing_id().alias("row"))
