@@ -144,7 +144,8 @@ def isotonic(score: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
     s, y, w = np.array(pools).T
-    return s / w, (y + 0.5) / (w + 1)
+    # Smoothed alike everywhere, so that the curve still rises.
+    return s / w, (y / w * w.sum() + 0.5) / (w.sum() + 1)
 
 
 def fold(doc_id: Column) -> Column:

@@ -54,3 +54,8 @@ def test_statistics_do_not_depend_on_neighbours():
     texts = [b"", b"One two.\nOne two.", "ÄÖ!! é".encode(), b"x" * 5000]
     together = quality.statistics(Block(texts))
     assert np.allclose(together, np.vstack([quality.statistics(Block([t])) for t in texts]))
+
+
+def test_calibration_rises_where_weights_differ():
+    at, value = quality.isotonic(np.array([0.1, 0.5, 0.9]), np.array([0.0, 0.01, 0.5]), np.array([1.0, 100.0, 2.0]))
+    assert list(at) == sorted(at) and len(value) == 3 and (np.diff(value) > 0).all()
