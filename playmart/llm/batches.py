@@ -1,7 +1,12 @@
-"""How many rows Python workers get at once."""
+"""How many rows Python workers get at once, and what they keep between tasks."""
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -16,3 +21,22 @@ def bound_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(LIMIT, None) is None:
         spark.conf.set(LIMIT, str(BATCH_BYTES))
+
+
+def frees_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator]) -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
+    """``work`` on the batches of a task, after which the worker gives the memory it freed back to the system.
+
+    Workers wait for further tasks, and the C library keeps freed memory in pieces between what is still in use.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run

@@ -7,7 +7,7 @@ saves shuffling and never decides a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import frees_memory
 from playmart.llm.words import mix
+from playmart.session import freed_shuffles
 
 BITS_PER_KEY = 16
 MOST_BITS = 1 << 28
@@ -28,22 +30,32 @@ def bit_positions(keys: np.ndarray, n_bits: int) -> list[np.ndarray]:
     return [(x & np.uint64(n_bits - 1)).astype(np.int64) for x in (spread, spread >> np.uint64(32))]
 
 
-def key_bits(keys: DataFrame, n_keys: int, times: int = 1) -> tuple[int, dict[int, bytes]]:
+def first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (batch.column(0).to_numpy() for batch in batches)
+
+
+def key_bits(
+    rows: DataFrame, n_keys: int, times: int = 1, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]] = first_column
+) -> tuple[int, dict[int, bytes]]:
     """The bits that at least ``times`` (1 or 2) of the 64-bit keys set, by chunk of the bit map.
 
+    The keys are the first column of ``rows``, or what ``keys_of`` makes of the rows, so that keys need not leave the worker.
+
     Tasks send their bits as packed positions; a chunk's bits are combined batch by batch.
     """
     n_bits = CHUNK_BITS
     while n_bits < min(MOST_BITS, BITS_PER_KEY * n_keys):
         n_bits *= 2
 
+    @frees_memory
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = np.sort(np.concatenate(bit_positions(batch.column(0).to_numpy(), n_bits)))
+        for keys in keys_of(batches):
+            bits = np.sort(np.concatenate(bit_positions(keys, n_bits)))
             cuts = np.flatnonzero(np.diff(bits // CHUNK_BITS, prepend=-1))
             parts = [x.astype(np.uint32).tobytes() for x in np.split(bits % CHUNK_BITS, cuts[1:])] if len(cuts) else []
             yield pa.record_batch([pa.array(bits[cuts] // CHUNK_BITS, pa.int64()), pa.array(parts, pa.binary())], ["chunk", "bits"])
 
+    @frees_memory
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -55,8 +67,9 @@ def key_bits(keys: DataFrame, n_keys: int, times: int = 1) -> tuple[int, dict[in
             yield pa.record_batch([pa.array([chunk], pa.int64()), pa.array([np.packbits(counts >= times).tobytes()], pa.binary())], ["chunk", "bits"])
 
     schema = "chunk long, bits binary"
-    merged = keys.mapInArrow(positions, schema).repartition(max(1, n_bits // CHUNK_BITS // 8), "chunk").mapInArrow(combine, schema)
-    return n_bits, {row.chunk: bytes(row.bits) for row in merged.collect()}
+    with freed_shuffles(rows.sparkSession):
+        merged = rows.mapInArrow(positions, schema).repartition(max(1, n_bits // CHUNK_BITS // 8), "chunk").mapInArrow(combine, schema)
+        return n_bits, {row.chunk: bytes(row.bits) for row in merged.collect()}
 
 
 def packed_bits(bits: tuple[int, dict[int, bytes]]) -> bytes:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import bound_batches
+from playmart.llm.batches import bound_batches, frees_memory
 from playmart.llm.bloom import key_bits, may_hold
 from playmart.llm.linking import central_pairs, components, mixed_members
 from playmart.llm.words import STEP, Block, blocks, mix, seen_before
@@ -86,6 +86,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """Per row: ``shingles`` (a hash of the whole weighted set, null without words), its sorted units and band keys."""
     schema = "doc_id long, text_key long, shingles long, units binary, bands array<long>"
 
+    @frees_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, block in blocks(batch.column("text")):
@@ -120,6 +121,7 @@ def similar_links(sketched: DataFrame, pairs: DataFrame) -> DataFrame:
     units = units_of(sketched, pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct())
     both = pairs.join(units.toDF("a", "units_a"), "a").join(units.toDF("b", "units_b"), "b")
 
+    @frees_memory
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
@@ -153,6 +155,7 @@ def prefix_pairs(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``nodes`` with different roots, among them all whose similarity reaches ``SIMILARITY``."""
     units = written(units_of(sketched, nodes).join(nodes, "shingles"), "near-unsettled")
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTED_BITS, np.int64)
         for batch in batches:
@@ -167,6 +170,7 @@ def prefix_pairs(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
     often[counts.column("place").to_numpy()] = counts.column("n").to_numpy()
     shared = units.sparkSession.sparkContext.broadcast(often)
 
+    @frees_memory
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def filed(keys: list[np.ndarray], sides: list[int], batch: pa.RecordBatch, end: int) -> pa.RecordBatch:
             rows = pa.array(np.repeat(np.arange(end - len(keys), end), [len(x) for x in keys]))

@@ -34,7 +34,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def powers(n: int) -> list[np.ndarray]:
     """The first n powers of an odd base modulo 2**64, and of its inverse."""
     if len(_powers[0]) < n:
-        size = max(n, 2 * BLOCK_BYTES)
+        size = max(n, BLOCK_BYTES * 5 // 4)
         base = int(STEP)
         for k, x in enumerate((base, pow(base, -1, 1 << 64))):
             steps = np.full(size, x, np.uint64)
