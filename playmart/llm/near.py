@@ -192,12 +192,13 @@ def prefix_pairs(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
             if held:
                 yield filed(held, sides, batch, batch.num_rows)
 
-    filed = written(units.select("shingles", "root", "units").mapInArrow(file, "key long, shingles long, root long, side long"), "near-prefixes")
-    mixed = filed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
-    filed = filed.join(mixed, "key", "left_semi")
+    prefixes = written(units.select("shingles", "root", "units").mapInArrow(file, "key long, shingles long, root long, side long"), "near-prefixes")
+    mixed = prefixes.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
+    filed = prefixes.join(mixed, "key", "left_semi")
     # A key stands for two levels of sizes; sets of one level meet those of the other.
     left, right = filed.toDF("key", "a", "root_a", "side"), filed.select("key", F.col("shingles").alias("b"), F.col("root").alias("root_b"), (-F.col("side")).alias("side"))
-    return left.join(right, ["key", "side"]).where("a < b and root_a <> root_b").select("a", "b").distinct()
+    pairs = left.join(right, ["key", "side"]).where("a < b and root_a <> root_b").select("a", "b").distinct()
+    return written(pairs, "near-pairs", spent=(units, prefixes))
 
 
 def near_classes(sketched: DataFrame) -> DataFrame:
@@ -208,7 +209,7 @@ def near_classes(sketched: DataFrame) -> DataFrame:
     rest = written(mixed_members(members, roots).withColumnRenamed("node", "shingles"), "near-unsettled")
     if rest.isEmpty():
         return roots
-    return components(links.unionByName(similar_links(sketched, written(prefix_pairs(sketched, rest), "near-pairs"))))
+    return components(links.unionByName(similar_links(sketched, prefix_pairs(sketched, rest))))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
