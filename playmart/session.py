@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 #: Where ``written`` put the tables it made in this process.
@@ -69,12 +70,12 @@ def freed_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-def written(df: DataFrame, name: str, spent: tuple[DataFrame, ...] = ()) -> DataFrame:
+def written(df: DataFrame, name: str, spent: tuple[DataFrame | Broadcast, ...] = ()) -> DataFrame:
     """``df`` written to the shared folder and read back, which cuts its lineage.
 
     The written table survives the loss of executors and tells Spark its size;
-    it is removed when the Spark application ends.  ``spent`` are results of earlier calls that
-    nothing reads once this table is there; they are removed then.
+    it is removed when the Spark application ends.  ``spent`` are results of earlier calls and
+    broadcast values that nothing reads once this table is there; they are removed then.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
@@ -82,9 +83,12 @@ def written(df: DataFrame, name: str, spent: tuple[DataFrame, ...] = ()) -> Data
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
     with freed_shuffles(spark):
         df.write.parquet(path)
-    for table in spent:
-        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_places.pop(table))
-        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    for used in spent:
+        if isinstance(used, Broadcast):
+            used.destroy()
+        else:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_places.pop(used))
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
     table = spark.read.schema(df.schema).parquet(path)
     _places[table] = path
     return table

@@ -11,7 +11,8 @@ def test_spent_tables_are_removed_once_the_next_one_is_written(spark):
     first = written(spark.range(10), "first")
     folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
     kept = written(spark.range(3), "kept")
-    last = written(first.where("id < 5"), "last", spent=(first,))
+    shared = spark.sparkContext.broadcast(b"value")
+    last = written(first.where("id < 5"), "last", spent=(first, shared))
     assert not folder.exists()
     assert (last.count(), kept.count()) == (5, 3)
 
