@@ -192,7 +192,7 @@ def prefix_pairs(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
             if held:
                 yield filed(held, sides, batch, batch.num_rows)
 
-    prefixes = written(units.select("shingles", "root", "units").mapInArrow(file, "key long, shingles long, root long, side long"), "near-prefixes")
+    prefixes = written(units.select("shingles", "root", "units").mapInArrow(file, "key long, shingles long, root long, side long"), "near-prefixes", spent=(shared,))
     mixed = prefixes.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
     filed = prefixes.join(mixed, "key", "left_semi")
     # A key stands for two levels of sizes; sets of one level meet those of the other.
