@@ -2,9 +2,9 @@
 
 Fixed rules reject texts that are too short or repeat themselves.  Further rules
 compare a rate (symbols, repeated lines, capitals ...) with a cutoff for the
-document's language.  A cutoff is allowed only if the labelled good documents prove,
-by an exact binomial bound, that it rejects at most ``RISK`` of good documents;
-cutoffs are tried from the loosest on and the first failure ends the search, and the
+document's language.  Together they reject at most ``RISK`` of a language's good documents:
+each rule gets an equal share of that, and a cutoff is allowed only if the labelled good
+documents prove, by an exact binomial bound, that it keeps to its share.  Cutoffs are tried from the loosest on and the first failure ends the search, and the
 confidence is divided among all languages and rules tested.
 """
 
@@ -23,7 +23,7 @@ from playmart.llm.words import Block, blocks, seen_before
 from playmart.session import written
 from playmart.tables import read_table
 
-RISK = 0.004
+RISK = 0.02
 DOUBT = 0.05
 BINS = 200
 #: Rejected bad documents that make up for one rejected good one, among the allowed cutoffs.
@@ -89,7 +89,7 @@ def best_cutoff(good: np.ndarray, bad: np.ndarray, doubt: float) -> int | None:
     n, best, worth = int(good.sum()), None, 0
     for cut in range(BINS - 1, -1, -1):
         lost = int(good[cut + 1 :].sum())
-        if not n or at_most(lost, n, RISK) > doubt:
+        if not n or at_most(lost, n, RISK / len(RATES)) > doubt:
             break
         if (gain := bad[cut + 1 :].sum() - GOOD_WORTH * lost) > worth:
             best, worth = cut, gain

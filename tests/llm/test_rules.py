@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.llm import rules
 from tests.llm.conftest import prose
@@ -51,3 +52,20 @@ def test_binomial_bound():
 
 def test_empty_table(make, spark):
     assert rules.apply_rules(make([]), spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
+def test_limit_holds_in_each_language(make, spark):
+    """Symbols mark bad texts in two languages, one of them null, and good texts in a third."""
+    rows, langs = [], {0: "en", 1: None, 2: "de"}
+    for i in range(7500):
+        good = i // 3 % 5 > 0
+        text = prose(i % 97, 30)
+        rows.append((i, text.replace(" ", " $$# ") if good == (i % 3 == 2) else text, "s"))
+    docs = make(rows).withColumn("lang", F.expr("case doc_id % 3 when 0 then 'en' when 2 then 'de' end"))
+    labels = spark.createDataFrame([(i, int(i // 3 % 5 > 0)) for i in range(7500)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in rules.apply_rules(docs, labels).collect()}
+    for k, lang in langs.items():
+        good = [kept[i] for i in range(k, 7500, 3) if i // 3 % 5 > 0]
+        bad = [kept[i] for i in range(k, 7500, 3) if i // 3 % 5 == 0]
+        assert good.count(False) <= rules.RISK * len(good), lang
+        assert any(bad) == (lang == "de"), lang
