@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.ids import reserve_ids
-from playmart.plans import warehouse
+from playmart.plans import lake, reports, warehouse
 
 DAY = 1_700_000_000_000
 EVENTS = "page string, ts long, userId string, level string, sessionId long, location string, userAgent string, song string, artist string, firstName string, lastName string, gender string"
@@ -30,6 +30,19 @@ def records(spark):
     return spark.createDataFrame([*rows, rows[0], ("S00", "Other", "A0", "Duo", "", None, None, 0, 1.0)], RECORDS).cache()
 
 
+def test_lake_joins_give_one_row_per_play(plays, records):
+    dims = lake.songs_rows(records), lake.artists_rows(records), lake.time_rows(plays)
+    assert lake.matched_plays(plays, *dims).count() == 42
+    assert lake.songplays_rows(plays, *dims).count() == (41 * 31 + 1) * 32
+    assert lake.songplays_rows(plays, *dims, distinct_dims=True).count() == (41 * 30 + 1) * 3
+
+
+def test_lake_summary_counts_the_fact_without_making_it(plays, records):
+    dims = lake.songs_rows(records), lake.artists_rows(records), lake.time_rows(plays)
+    fact = reports.fact_summary("lake", lake.songplays_rows(plays, *dims))
+    assert reports.lake_summary(lake.matched_plays(plays, *dims)).collect() == fact.collect()
+
+
 def test_warehouse_fact_is_matched_after_its_ids_are_reserved(plays, records):
     fact = warehouse.build_fact(warehouse.warehouse_plays(plays), records, start_id=5)
     plan = fact._jdf.queryExecution().executedPlan().toString()
