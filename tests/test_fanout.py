@@ -43,6 +43,15 @@ def test_lake_summary_counts_the_fact_without_making_it(plays, records):
     assert reports.lake_summary(lake.matched_plays(plays, *dims)).collect() == fact.collect()
 
 
+def test_lake_fact_is_written_without_sorting_its_combinations(spark, plays, records, tmp_path):
+    dims = lake.songs_rows(records), lake.artists_rows(records), lake.time_rows(plays)
+    fact = lake.songplays_rows(plays, *dims)
+    path = str(tmp_path / "fact")
+    lake.write_songplays(fact, path)
+    assert spark.read.parquet(path).count() == fact.count()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_warehouse_fact_is_matched_after_its_ids_are_reserved(plays, records):
     fact = warehouse.build_fact(warehouse.warehouse_plays(plays), records, start_id=5)
     plan = fact._jdf.queryExecution().executedPlan().toString()
