@@ -84,6 +84,18 @@ def test_batches_with_alike_names_and_plays_without_session_all_arrive(spark, sm
     assert sorted((r.songplay_id, r.session_id) for r in fact.collect()) == [(0, 5), (1, None)]
 
 
+def test_a_replay_matches_the_plays_of_all_batches_to_the_catalogue_at_once(spark, small, monkeypatch):
+    records = spark.read.parquet(f"{small}/song_records.parquet").limit(5)
+    events = _events(spark, [("a.json", 0, 1000, "1", 5), ("b.json", 0, 2000, "1", 5), ("b.json", 1, 3000, "x", 5), ("c.json", 0, 1000, "1", 5)])
+    calls, match = [], upsert.match_plays
+    monkeypatch.setattr(upsert, "match_plays", lambda *args: calls.append(1) or match(*args))
+    store = TableStore(spark, work_path(spark, "matched-once"))
+    fact = incremental.replay_batches(store, records, events, F.col("file_name"))
+    assert len(calls) == 1
+    assert sorted((r.songplay_id, r.start_time.second) for r in fact.collect()) == [(0, 1), (1, 2)]
+    assert sorted(r.start_time.second for r in store.read(TIME).collect()) == [1, 2, 3]
+
+
 def test_a_batch_cut_short_is_invisible_and_stored_files_are_not_rewritten(spark, small, monkeypatch):
     root = work_path(spark, "cut-short")
     store = TableStore(spark, root)
