@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import frees_memory
 from playmart.tables import read_table
 
 WORD_FILE = "word_bpe_49k.json"
@@ -43,41 +44,24 @@ def byte_symbols() -> list[str]:
 
 
 class WordIds(dict):
-    """Remembers the ids (as bytes) of short words."""
+    """Ids (as bytes) of lower-cased words, found by merging; short words are remembered."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, model: dict, pieces: str):
+        vocab, self.end = model["vocab"], model["end_of_word_suffix"]
+        self.pieces = regex.compile(pieces)
+        self.symbols = byte_symbols()
+        self.ids = {x: vocab[x] for symbol in self.symbols for x in (symbol, symbol + self.end) if x in vocab}
+        self.merges = {}
+        for rank, pair in enumerate(model["merges"]):
+            a, b = pair.split(" ") if isinstance(pair, str) else pair
+            self.merges[vocab[a], vocab[b]] = rank, vocab[a + b]
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        ids = self.encode_word(word)
         if len(word) <= CACHED_LENGTH:
             self[word] = ids
         return ids
 
-
-class WordBpe:
-    """An encoder and decoder for one tokenizer file, given as its parsed JSON."""
-
-    def __init__(self, spec: dict):
-        model = spec["model"]
-        steps = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
-        if model["type"] != "BPE" or not model["end_of_word_suffix"] or steps != ["NFC", "Replace", "Lowercase"] or spec["decoder"]:
-            raise ValueError("not a lower-casing BPE tokenizer with word ends")
-        self.ids = model["vocab"]
-        self.strings = [""] * (1 + max([*self.ids.values(), *(x["id"] for x in spec["added_tokens"])]))
-        for string, i in [*self.ids.items(), *((x["content"], x["id"]) for x in spec["added_tokens"])]:
-            self.strings[i] = string
-        self.special = {x["content"]: array("I", [x["id"]]).tobytes() for x in spec["added_tokens"]}
-        self.special_text = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.end = model["end_of_word_suffix"]
-        self.symbols = byte_symbols()
-        self.merges = {}
-        for rank, pair in enumerate(model["merges"]):
-            a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[self.ids[a], self.ids[b]] = rank, self.ids[a + b]
-        self.words = WordIds(self.encode_word)
-
     def merge(self, ids: list[int]) -> list[int]:
         """Apply merges in order of rank, leftmost first."""
         size, merges = len(ids), self.merges
@@ -108,6 +92,23 @@ class WordBpe:
             out.extend(self.merge([self.ids[x] for x in symbols]))
         return out.tobytes()
 
+
+class WordBpe:
+    """An encoder and decoder for one tokenizer file, given as its parsed JSON."""
+
+    def __init__(self, spec: dict):
+        model = spec["model"]
+        steps = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
+        if model["type"] != "BPE" or not model["end_of_word_suffix"] or steps != ["NFC", "Replace", "Lowercase"] or spec["decoder"]:
+            raise ValueError("not a lower-casing BPE tokenizer with word ends")
+        vocab = model["vocab"]
+        self.strings = [""] * (1 + max([*vocab.values(), *(x["id"] for x in spec["added_tokens"])]))
+        for string, i in [*vocab.items(), *((x["content"], x["id"]) for x in spec["added_tokens"])]:
+            self.strings[i] = string
+        self.special = {x["content"]: array("I", [x["id"]]).tobytes() for x in spec["added_tokens"]}
+        self.special_text = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.words = WordIds(model, spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; names of special tokens give their ids."""
         if len(self.words) > CACHED_WORDS:
@@ -135,13 +136,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     """One row per document: doc_id, n_tokens, ids (little-endian unsigned 32-bit) and decoded text.
 
     The driver reads the tokenizer file, by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names, and
-    sends it to the tasks.  A null text is encoded as an empty one, without ids.  An empty table gives no rows.
+    sends the encoder to the tasks.  A worker keeps one, with the words it has met, for all its tasks.
+    A null text is encoded as an empty one, without ids.  An empty table gives no rows.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)
-    spec = docs.sparkSession.sparkContext.broadcast(load_spec(path))
+    encoder = docs.sparkSession.sparkContext.broadcast(WordBpe(load_spec(path)))
 
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(spec.value)
+        bpe = encoder.value
         names = ["doc_id", "n_tokens", "ids", "decoded"]
         types = [pa.int64(), pa.int64(), pa.binary(), pa.string()]
         for batch in batches:

@@ -1,4 +1,7 @@
+import gc
 import os
+import pickle
+import weakref
 from array import array
 
 import pytest
@@ -48,5 +51,17 @@ def test_documents_round_trip(make, odd_rows, library):
             assert r.decoded.replace(" ", "").replace("</w>", "") == "".join((text or "").lower().split())
 
 
+def test_an_encoder_sent_to_a_worker_is_freed_as_soon_as_it_is_dropped(own):
+    sent = pickle.loads(pickle.dumps(own))
+    assert sent.encode("Two words") == own.encode("Two words")
+    words = weakref.ref(sent.words)
+    gc.disable()
+    try:
+        del sent
+        assert words() is None
+    finally:
+        gc.enable()
+
+
 def test_empty_table(make):
     assert bpe.encode_documents(make([])).count() == 0
