@@ -66,7 +66,7 @@ def test_every_training_token_is_learned(make, monkeypatch):
     windows, train = [], language.train
 
     def watched(found, weights):
-        windows.extend(np.frombuffer(r.window, np.uint8) for r in found.collect())
+        windows.extend(np.frombuffer(r.window, np.uint32) for r in found.collect())
         after = train(found, weights)
         assert (after["out"] != weights["out"]).any()
         return after
@@ -75,7 +75,15 @@ def test_every_training_token_is_learned(make, monkeypatch):
     rows = [(i, prose(i, 70), "s") for i in range(60)]
     language.language_scores(make(rows)).count()
     learned = np.concatenate([w[1:] for w in windows])
-    assert np.count_nonzero(learned != language.END) == 70 * sum(not held(i) for i, _, _ in rows)
+    begins = (learned >> language.SUBWORD_BITS > 0) & (learned & language.SUBWORD != language.END)
+    assert np.count_nonzero(begins) == 70 * sum(not held(i) for i, _, _ in rows)
+
+
+def test_model_reads_all_subwords(make):
+    # Both kinds of long words begin alike; only their last letters tell which word follows.
+    rows = [(i, " ".join(["incomprehensible red" if (i * 7 + k * k) % 3 else "incomprehensibility blue" for k in range(40)]), "s") for i in range(400)]
+    found = [r for r in language.language_scores(make(rows)).collect() if r.held_out]
+    assert found and all(r.score > r.base_score + 20 for r in found)
 
 
 def test_empty_table(make):
