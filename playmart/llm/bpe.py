@@ -132,8 +132,8 @@ def load_spec(path: str) -> dict:
         return json.load(file)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """One row per document: doc_id, n_tokens, ids (little-endian unsigned 32-bit) and decoded text.
+def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, decoded: bool = True) -> DataFrame:
+    """One row per document: doc_id, n_tokens, ids (little-endian unsigned 32-bit) and, if ``decoded``, the text they stand for.
 
     The driver reads the tokenizer file, by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names, and
     sends the encoder to the tasks.  A worker keeps one, with the words it has met, for all its tasks.
@@ -145,13 +145,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder.value
-        names = ["doc_id", "n_tokens", "ids", "decoded"]
-        types = [pa.int64(), pa.int64(), pa.binary(), pa.string()]
+        names = ["doc_id", "n_tokens", "ids", *["decoded"] * decoded]
+        types = [pa.int64(), pa.int64(), pa.binary(), *[pa.string()] * decoded]
         for batch in batches:
             held, size = [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 ids = bpe.encode(text.as_py() or "")
-                held.append((doc_id.as_py(), len(ids) // 4, ids, bpe.decode(ids)))
+                held.append((doc_id.as_py(), len(ids) // 4, ids, *([bpe.decode(ids)] if decoded else [])))
                 size += len(ids)
                 if size > SLICE_BYTES:
                     yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*held, strict=True), types, strict=True)], names)
@@ -159,7 +159,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
             if held:
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*held, strict=True), types, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary" + ", decoded string" * decoded)
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

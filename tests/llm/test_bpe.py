@@ -51,6 +51,14 @@ def test_documents_round_trip(make, odd_rows, library):
             assert r.decoded.replace(" ", "").replace("</w>", "") == "".join((text or "").lower().split())
 
 
+def test_ids_are_the_same_without_decoding(make, odd_rows, monkeypatch):
+    expected = sorted((r.doc_id or 0, r.n_tokens, bytes(r.ids)) for r in bpe.encode_documents(make(odd_rows)).collect())
+    monkeypatch.delattr(bpe.WordBpe, "decode")
+    found = bpe.encode_documents(make(odd_rows), decoded=False)
+    assert found.columns == ["doc_id", "n_tokens", "ids"]
+    assert sorted((r.doc_id or 0, r.n_tokens, bytes(r.ids)) for r in found.collect()) == expected
+
+
 def test_an_encoder_sent_to_a_worker_is_freed_as_soon_as_it_is_dropped(own):
     sent = pickle.loads(pickle.dumps(own))
     assert sent.encode("Two words") == own.encode("Two words")
