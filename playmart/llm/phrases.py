@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import bound_batches, frees_memory
 from playmart.llm.words import STEP, Block, blocks, mix
 from playmart.session import written
 from playmart.tables import read_table
@@ -85,6 +86,7 @@ def frequent_cells(docs: DataFrame, n_cells: int, least: int, pairs: Broadcast |
     Given that of the ``pairs``, the bit map of runs of three words made of frequent pairs.
     """
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words, joined, lang, names in language_blocks(batch):
@@ -104,6 +106,7 @@ def frequent_cells(docs: DataFrame, n_cells: int, least: int, pairs: Broadcast |
                         pa.array([x.tobytes() for x in places], pa.binary()), pa.array([x.tobytes() for x in counts], pa.binary()),
                     ], ["chunk", "places", "counts"])
 
+    @frees_memory
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -151,6 +154,7 @@ class Tally:
 def suffixes(docs: DataFrame, pairs: Broadcast, triples: Broadcast) -> DataFrame:
     """Counts by task, three kinds of rows: all words of a language (no w0), a word (with its text), a suffix of two words or more."""
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(times: np.ndarray, lang: np.ndarray, words: np.ndarray, length: np.ndarray, texts: np.ndarray | None = None) -> pa.RecordBatch:
             columns = [pa.array(words[:, k].view(np.int64), mask=length <= k) for k in range(LONGEST)]
@@ -228,6 +232,7 @@ def long_phrases(suffixes: DataFrame, least: int) -> DataFrame:
     """(lang, words, f) of the frequent phrases of three words or more."""
     schema = "lang string, words array<long>, f long"
 
+    @frees_memory
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(table: pa.Table) -> pa.RecordBatch:
             columns = [table.column(w).combine_chunks() for w in WORDS]
@@ -272,6 +277,7 @@ def collocations(docs: DataFrame, least: int = LEAST, most: int = MOST_LISTED) -
     A phrase that always occurs within the same longer one is left out.  Null languages count as ``und``, null and empty
     texts have no words, repeated rows count each.  An empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_cells = LEAST_CELLS
